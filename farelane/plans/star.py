@@ -41,10 +41,11 @@ COLUMNS: dict[str, list[str]] = {
     "mart_location_trips": ["pickup_location_id", "borough", "zone", *MEASURE_COLUMNS],
 }
 
-ORDER: dict[str, list] = {
+# Row order of a returned model; a leading "-" sorts descending.
+ORDER: dict[str, list[str]] = {
     "mart_daily_trips": ["pickup_date"],
     "mart_hourly_trips": ["year", "month", "day", "hour_of_day"],
-    "mart_location_trips": [F.desc("trip_count"), "pickup_location_id"],
+    "mart_location_trips": ["-trip_count", "pickup_location_id"],
 }
 
 MODELS = list(LAYOUTS)
@@ -61,7 +62,7 @@ def read_model(lake: Lake, name: str) -> DataFrame:
     """A stored model in its declared column order (and row order, if any)."""
     out = lake.read(name).select(*COLUMNS[name])
     if name in ORDER:
-        out = out.orderBy(*ORDER[name])
+        out = out.orderBy(*[F.desc(c[1:]) if c.startswith("-") else F.col(c) for c in ORDER[name]])
     return out
 
 
