@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.predicates import fact_valid
-from farelane.operators import quality, reports
+from farelane.operators import demand, graph, quality, reports
 from farelane.operators import marts
 from farelane.operators.marts import mart_daily_trips, mart_hourly_trips, mart_location_trips
 from farelane.plans.inputs import (
@@ -25,7 +25,7 @@ from farelane.plans.inputs import (
     zone_rows,
 )
 from farelane.schema import DECLARED_COLUMNS, DECLARED_NAMES, SOURCE_MONTH
-from farelane.session import prepare
+from farelane.session import prepare, shared_dir
 from farelane.sources.files import TripInputs, stored_layout
 
 
@@ -267,3 +267,32 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("source_month string, column_name string, stored_name string, stored_type string, "
               "declared_type string, status string")
     return spark.createDataFrame(rows, schema).orderBy("source_month", "column_name")
+
+
+# demand and graph -------------------------------------------------------
+
+
+def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_in(data_dir).zone_lookup).select("LocationID").distinct()
+
+
+def zone_hour_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_hour_demand_grid(_fact(spark, data_dir), _zones(spark, data_dir))
+
+
+def demand_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = demand.zone_hour_demand_grid(_fact(spark, data_dir), _zones(spark, data_dir))
+    return demand.demand_spike_hours(grid)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.hourly_demand_forecast(_fact(spark, data_dir), _zones(spark, data_dir))
+
+
+def high_demand_zone_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.high_demand_zone_classifier(_fact(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.zone_flow_rank(_fact(spark, data_dir))
