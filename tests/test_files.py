@@ -175,12 +175,12 @@ def test_source_table_layout_is_partitioned_by_day_and_sorted_by_zone(spark, tmp
     cols["PULocationID"] = pa.array([(i * 37) % 265 + 1 for i in range(n)], pa.int64())
     path = write_month(tmp_path, "2023-01", pa.table(cols))
     lake = Lake(spark, str(tmp_path / "lake"))
-    source = ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"])
-    assert source.count() == n
+    first = sorted(ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"]).collect())
+    assert len(first) == n
     days = sorted(os.path.basename(p) for p in glob.glob(str(tmp_path / "lake" / "yellow_tripdata" / "pickup_date=*")))
     assert days == ["pickup_date=2023-01-01", "pickup_date=2023-01-02", "pickup_date=2023-01-03"]
     for f in glob.glob(str(tmp_path / "lake" / "yellow_tripdata" / "pickup_date=*" / "*.parquet")):
         zones = pq.read_table(f, columns=["PULocationID"]).column(0).to_pylist()
         assert zones == sorted(zones)
     again = ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"])
-    assert sorted(again.collect()) == sorted(source.collect())
+    assert sorted(again.collect()) == first
