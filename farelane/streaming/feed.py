@@ -130,8 +130,14 @@ def _keep_first_sends(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     for t in times:
         keep.append(last_us is None or t - last_us > span)
         last_us = int(t)
-    state.update((last_us,))
-    state.setTimeoutTimestamp(last_us // 1000 + RESEND_SPAN_SECONDS * 1000 + 1)
+    deadline_ms = last_us // 1000 + RESEND_SPAN_SECONDS * 1000 + 1
+    if deadline_ms <= state.getCurrentWatermarkMs():
+        # Rows this far behind the watermark can no longer be followed by a
+        # resend within the span that is not itself late, so no state is kept.
+        state.remove()
+    else:
+        state.update((last_us,))
+        state.setTimeoutTimestamp(deadline_ms)
     out = rows[keep]
     if len(out):
         yield out[PARSED_COLUMNS + ["payload"]]
