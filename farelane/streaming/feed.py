@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ from farelane.streaming.messages import (
     with_reason,
 )
 
-# Watermark on publish time: how far the feed may run out of order.
-FEED_DELAY = "1 day"
+# Watermark on publish time: how far the feed may run out of order.  A
+# message arriving more than this behind the newest publish time seen is
+# late: a redelivered copy is then dropped without state.
+FEED_DELAY = "1 hour"
 # Identical payloads published within this span are one trip sent twice.
 RESEND_SPAN_SECONDS = 600
 
@@ -111,44 +114,54 @@ def run_ingest(feed: DataFrame, root: str) -> None:
 
 
 def _keep_first_sends(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per payload: drop a message published within the span after an earlier one.
+    """Per bucket of payloads: drop a message published within the span after
+    an earlier message with the same payload.
 
-    State is the last (publish time, message id) seen for the payload; it
-    expires once the watermark passes the span after that time.
+    The state holds, for each payload hash of the bucket, the latest
+    (publish time, message id) seen, and keeps only payloads whose latest
+    send is still within the span of the watermark.
     """
-    if state.hasTimedOut:
-        state.remove()
+    frames = [b for b in batches if len(b)]
+    if not frames:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["publish_time", "message_id"], kind="mergesort")
-    last_us = None
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    rows = rows.reset_index(drop=True)
+    incoming = pd.DataFrame({
+        "h": rows["payload_key"].to_numpy(),
+        "t": rows["publish_time"].astype("datetime64[us]").astype("int64").to_numpy(),
+        "id": rows["message_id"].astype("int64").to_numpy(),
+        "row": np.arange(len(rows)),
+    })
     if state.exists:
-        last_us = state.get[0]
-    times = rows["publish_time"].astype("datetime64[us]").astype("int64").to_numpy()
-    keep = []
+        hashes, times, ids = state.get
+        known = pd.DataFrame({"h": list(hashes), "t": list(times), "id": list(ids), "row": -1})
+        incoming = pd.concat([known, incoming], ignore_index=True)
+    ordered = incoming.sort_values(["h", "t", "id"], kind="mergesort")
+    prev = ordered.groupby("h", sort=False)["t"].shift(1)
     span = RESEND_SPAN_SECONDS * 1_000_000
-    for t in times:
-        keep.append(last_us is None or t - last_us > span)
-        last_us = int(t)
-    deadline_ms = last_us // 1000 + RESEND_SPAN_SECONDS * 1000 + 1
-    if deadline_ms <= state.getCurrentWatermarkMs():
-        # Rows this far behind the watermark can no longer be followed by a
-        # resend within the span that is not itself late, so no state is kept.
-        state.remove()
-    else:
-        state.update((last_us,))
-        state.setTimeoutTimestamp(deadline_ms)
-    out = rows[keep]
-    if len(out):
-        yield out[PARSED_COLUMNS + ["payload"]]
-
-
-def first_sends(parsed: DataFrame) -> DataFrame:
+    keep = (ordered["row"] >= 0) & (prev.isna() | (ordered["t"] - prev > span))
+    latest = ordered.groupby("h", sort=False).tail(1)
+    horizon = state.getCurrentWatermarkMs() * 1000 - span
+    latest = latest[latest["t"] > horizon]
+    state.update((latest["h"].tolist(), latest["t"].astype("int64").tolist(),
+                  latest["id"].astype("int64").tolist()))
+    kept_rows = ordered.loc[keep, "row"].to_numpy()
+    if len(kept_rows):
+        yield rows.iloc[np.sort(kept_rows)][PARSED_COLUMNS + ["payload"]]
+
+
+# Payload hashes are spread over this many keyed state groups.
+RESEND_BUCKETS = 256
+
+
+def first_sends(parsed: DataFrame, buckets: int = RESEND_BUCKETS) -> DataFrame:
     """Parsed messages without trips resent under a new id within the span."""
     schema = parsed.select(*PARSED_COLUMNS, "payload").schema
-    keyed = parsed.withColumn("payload_key", F.sha2(F.col("payload"), 256))
-    return keyed.groupBy("payload_key").applyInPandasWithState(
-        _keep_first_sends, schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout,
+    keyed = parsed.withColumn("payload_key", F.sha2(F.col("payload"), 256)).withColumn(
+        "bucket", F.pmod(F.xxhash64("payload_key"), F.lit(buckets)))
+    return keyed.groupBy("bucket").applyInPandasWithState(
+        _keep_first_sends, schema, "hashes array<string>, times array<bigint>, ids array<bigint>",
+        "append", GroupStateTimeout.NoTimeout,
     )
 
 
