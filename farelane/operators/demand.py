@@ -62,14 +62,26 @@ def zone_hour_demand_grid(fact: DataFrame, zones: DataFrame, start: str = "2023-
     return filled_grid(zone_grid(zones, lo, hi), cell_counts(fact, str(lo), str(hi)))
 
 
-def demand_spike_hours(grid: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Cells far above their zone's usual count for the same hour of day."""
+def demand_spike_hours(grid: DataFrame, sigmas: int = 3) -> DataFrame:
+    """Cells far above their zone's usual count for the same hour of day.
+
+    ``count > mean + sigmas * sd`` is decided exactly on integer sums: with
+    n dates, S the sum and Q the sum of squares of the counts, it holds when
+    n*count > S and (n*count - S)^2 > sigmas^2 * (n*Q - S^2).  Ties such as
+    a count equal to mean + 3 sd are therefore never decided by rounding.
+    """
     stats = grid.groupBy("pickup_location_id", "hour").agg(
-        F.avg("trip_count").alias("mean_count"), F.stddev_pop("trip_count").alias("sd_count"))
+        F.count(F.lit(1)).alias("n"),
+        F.sum("trip_count").cast("bigint").alias("s"),
+        F.sum(F.col("trip_count") * F.col("trip_count")).cast("bigint").alias("q"),
+        F.avg("trip_count").alias("mean_count"),
+        F.stddev_pop("trip_count").alias("sd_count"),
+    )
     j = grid.join(stats, ["pickup_location_id", "hour"])
-    return j.filter(
-        (F.col("sd_count") > 0) & (F.col("trip_count") > F.col("mean_count") + sigmas * F.col("sd_count"))
-    ).select(*CELL, "trip_count", "mean_count", "sd_count").orderBy(*CELL)
+    dev = F.col("n") * F.col("trip_count") - F.col("s")
+    spread = F.col("n") * F.col("q") - F.col("s") * F.col("s")
+    spike = (spread > 0) & (dev > 0) & (dev * dev > F.lit(sigmas * sigmas) * spread)
+    return j.filter(spike).select(*CELL, "trip_count", "mean_count", "sd_count").orderBy(*CELL)
 
 
 # forecasting -----------------------------------------------------------------

@@ -423,3 +423,71 @@ FACT_KEY_ORPHANS_SQL = _with(*_BASE, _DIM_DATETIME, _DIM_ZONES) + """SELECT * FR
   WHERE dropoff_location_id IS NOT NULL AND dropoff_location_id NOT IN
     (SELECT location_id FROM dim_zones WHERE location_id IS NOT NULL) GROUP BY 1, 2
 )"""
+
+# Declared columns and whether each is a double (NaN is counted for doubles).
+_PROFILED = [
+    ("VendorID", False), ("tpep_pickup_datetime", False), ("tpep_dropoff_datetime", False),
+    ("passenger_count", False), ("trip_distance", True), ("RatecodeID", False),
+    ("store_and_fwd_flag", False), ("PULocationID", False), ("DOLocationID", False),
+    ("payment_type", False), ("fare_amount", True), ("extra", True), ("mta_tax", True),
+    ("tip_amount", True), ("tolls_amount", True), ("improvement_surcharge", True),
+    ("total_amount", True), ("congestion_surcharge", True),
+]
+
+COLUMN_NULL_PROFILE_SQL = _with(_RAW) + "SELECT *, null_rows / rows AS null_share FROM (\n" + "\n  UNION ALL ".join(
+    f"SELECT source_month, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if is_double else "CAST(0 AS BIGINT)")
+    + " AS nan_rows FROM raw GROUP BY source_month"
+    for c, is_double in _PROFILED
+) + "\n) ORDER BY source_month, column_name"
+
+MART_RECONCILIATION_SQL = _with(*_BASE, _DIM_DATETIME, _DIM_ZONES, _DAILY, _LOCATION) + """, checks AS (
+  SELECT 'daily_count' AS check_name, (SELECT count(*) FROM fact)::DOUBLE AS expected,
+    (SELECT coalesce(sum(trip_count), 0) FROM daily)::DOUBLE AS actual
+  UNION ALL SELECT 'hourly_count', (SELECT count(*) FROM fact)::DOUBLE,
+    (SELECT count(*) FROM fact JOIN dim_datetime ON pickup_datetime_id = datetime_id)::DOUBLE
+  UNION ALL SELECT 'location_count', (SELECT count(pickup_location_id) FROM fact)::DOUBLE,
+    (SELECT coalesce(sum(trip_count), 0) FROM location)::DOUBLE
+  UNION ALL SELECT 'daily_revenue', (SELECT coalesce(sum(total_amount), 0) FROM fact)::DOUBLE,
+    (SELECT coalesce(sum(total_revenue), 0) FROM daily)::DOUBLE
+  UNION ALL SELECT 'datetime_hours', (SELECT 24 * count(*) FROM (SELECT DISTINCT d FROM dates))::DOUBLE,
+    (SELECT count(*) FROM dim_datetime)::DOUBLE
+)
+SELECT check_name, expected, actual,
+  actual = expected OR abs(actual - expected) <= 1e-9 * greatest(abs(actual), abs(expected)) AS passed
+FROM checks ORDER BY check_name"""
+
+_GRID = """span AS (
+  SELECT min(pickup_date) AS lo, max(pickup_date) AS hi FROM fact
+  WHERE pickup_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
+),
+cells AS (
+  SELECT pickup_location_id, pickup_date, CAST(substr(pickup_datetime_id, 9, 2) AS BIGINT) AS hour,
+    count(*) AS n
+  FROM fact, span WHERE pickup_location_id IS NOT NULL AND pickup_date BETWEEN span.lo AND span.hi
+  GROUP BY 1, 2, 3
+),
+grid AS (
+  SELECT CAST(z.LocationID AS BIGINT) AS pickup_location_id, CAST(g.d AS DATE) AS pickup_date,
+    CAST(h.hour AS BIGINT) AS hour
+  FROM (SELECT DISTINCT LocationID FROM zone_lookup) z, span,
+    generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(d), (SELECT range AS hour FROM range(24)) h
+),
+filled AS (
+  SELECT g.pickup_location_id, g.pickup_date, g.hour, CAST(coalesce(c.n, 0) AS BIGINT) AS trip_count
+  FROM grid g LEFT JOIN cells c USING (pickup_location_id, pickup_date, hour)
+)"""
+
+ZONE_HOUR_DEMAND_GRID_SQL = _with(*_BASE, _GRID) + "SELECT * FROM filled ORDER BY 1, 2, 3"
+
+DEMAND_SPIKE_HOURS_SQL = _with(*_BASE, _GRID) + """, stats AS (
+  SELECT pickup_location_id, hour, avg(trip_count) AS mean_count, stddev_pop(trip_count) AS sd_count,
+    CAST(count(*) AS HUGEINT) AS n, CAST(sum(trip_count) AS HUGEINT) AS s,
+    CAST(sum(trip_count * trip_count) AS HUGEINT) AS q
+  FROM filled GROUP BY 1, 2
+)
+SELECT f.pickup_location_id, f.pickup_date, f.hour, f.trip_count, s.mean_count, s.sd_count
+FROM filled f JOIN stats s USING (pickup_location_id, hour)
+WHERE s.n * s.q - s.s * s.s > 0 AND s.n * f.trip_count - s.s > 0
+  AND (s.n * f.trip_count - s.s) * (s.n * f.trip_count - s.s) > 9 * (s.n * s.q - s.s * s.s)
+ORDER BY 1, 2, 3"""

@@ -57,6 +57,10 @@ CASES = [
     (reports.month_mismatch_rows, sql.MONTH_MISMATCH_ROWS_SQL),
     (reports.duplicate_trip_ids, sql.DUPLICATE_TRIP_IDS_SQL),
     (reports.fact_foreign_key_orphans, sql.FACT_KEY_ORPHANS_SQL),
+    (reports.column_null_profile, sql.COLUMN_NULL_PROFILE_SQL),
+    (reports.mart_reconciliation, sql.MART_RECONCILIATION_SQL),
+    (reports.zone_hour_demand_grid, sql.ZONE_HOUR_DEMAND_GRID_SQL),
+    (reports.demand_spike_hours, sql.DEMAND_SPIKE_HOURS_SQL),
 ]
 
 
