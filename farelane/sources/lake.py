@@ -113,7 +113,9 @@ class Lake:
         ``sort_by`` within its partition folder.
         """
         out = df
-        if partition_by and rebalance:
+        if rebalance:
+            # Without partition columns this only lets adaptive execution
+            # merge small tasks, so a small table is not split into many files.
             out = out.hint("rebalance", *partition_by)
         order = [*partition_by, *sort_by]
         if order:
