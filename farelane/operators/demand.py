@@ -91,7 +91,7 @@ def seasonal_profile(train: DataFrame) -> DataFrame:
     """Per zone, weekday and hour: the median and mean of the training counts.
 
     The median (nearest rank) is what minimises absolute error for a
-    stable count distribution; the mean is kept for reference.
+    stable count distribution; the mean is kept as a second statistic.
     """
     return train.groupBy("pickup_location_id", day_of_week("pickup_date").alias("weekday"), "hour").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_count)").alias("median_count"),

@@ -468,3 +468,56 @@ def stratified_day_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 7
     seed give the same rows.
     """
     return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# airports and vendors ---------------------------------------------------
+
+AIRPORT_SERVICE_ZONES = ["Airport", "EWR"]
+
+
+def airport_trip_summary(fact: DataFrame, dim_lookup: DataFrame) -> DataFrame:
+    """Trips to and from airport zones per pickup date.
+
+    A zone is an airport when its lookup service zone is Airport or EWR.
+    'from_airport' counts trips picked up there, 'to_airport' trips dropped
+    off there; a trip between two airports counts in both.  Trips are
+    aggregated per date and zone pair before the (small) lookup is joined.
+    """
+    per_pair = fact.groupBy("pickup_date", "pickup_location_id", "dropoff_location_id").agg(
+        _count().alias("n"), F.sum("total_amount").alias("revenue"),
+        F.sum("fare_amount").alias("fare_sum"), F.count("fare_amount").alias("fare_n"),
+        F.sum("trip_distance").alias("dist_sum"), F.count("trip_distance").alias("dist_n"),
+    )
+    airports = dim_lookup.filter(F.col("service_zone").isin(AIRPORT_SERVICE_ZONES)).select(
+        F.col("location_id").alias("airport_id"))
+    pu = airports.select(F.col("airport_id").alias("pu_airport"))
+    do = airports.select(F.col("airport_id").alias("do_airport"))
+    j = per_pair.join(pu, per_pair["pickup_location_id"] == pu["pu_airport"], "left") \
+        .join(do, per_pair["dropoff_location_id"] == do["do_airport"], "left")
+    directions = F.array_compact(F.array(
+        F.when(F.col("pu_airport").isNotNull(), F.lit("from_airport")),
+        F.when(F.col("do_airport").isNotNull(), F.lit("to_airport")),
+    ))
+    flows = j.select("pickup_date", F.explode(directions).alias("direction"), "n", "revenue",
+                     "fare_sum", "fare_n", "dist_sum", "dist_n")
+    return flows.groupBy("pickup_date", "direction").agg(
+        F.sum("n").cast("bigint").alias("trip_count"),
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("fare_sum") / F.sum("fare_n")).alias("avg_fare"),
+        (F.sum("dist_sum") / F.sum("dist_n")).alias("avg_distance"),
+    ).orderBy("pickup_date", "direction")
+
+
+def vendor_monthly_share(valid: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per pickup month and vendor (null as a value): trips, revenue, label and
+    the vendor's share of the month's trips."""
+    month = F.date_format("tpep_pickup_datetime", "yyyy-MM")
+    per = valid.groupBy(month.alias("month"), F.col("VendorID").alias("vendor_id")).agg(
+        _count().alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
+    totals = per.groupBy("month").agg(F.sum("trip_count").alias("month_trips"))
+    lab = F.broadcast(labels.groupBy("code").agg(F.min("label").alias("label")))
+    j = per.join(totals, "month").join(lab, per["vendor_id"] == lab["code"], "left")
+    return j.select(
+        "month", "vendor_id", "label", "trip_count", "total_revenue",
+        (F.col("trip_count") / F.col("month_trips")).alias("trip_share"),
+    ).orderBy("month", "vendor_id")

@@ -491,3 +491,25 @@ FROM filled f JOIN stats s USING (pickup_location_id, hour)
 WHERE s.n * s.q - s.s * s.s > 0 AND s.n * f.trip_count - s.s > 0
   AND (s.n * f.trip_count - s.s) * (s.n * f.trip_count - s.s) > 9 * (s.n * s.q - s.s * s.s)
 ORDER BY 1, 2, 3"""
+
+AIRPORT_TRIP_SUMMARY_SQL = _with(*_BASE, _LOOKUP_DIM) + """, airports AS (
+  SELECT location_id FROM dim_lookup WHERE service_zone IN ('Airport', 'EWR')
+), flows AS (
+  SELECT pickup_date, 'from_airport' AS direction, total_amount, fare_amount, trip_distance FROM fact
+  WHERE pickup_location_id IN (SELECT location_id FROM airports)
+  UNION ALL SELECT pickup_date, 'to_airport', total_amount, fare_amount, trip_distance FROM fact
+  WHERE dropoff_location_id IN (SELECT location_id FROM airports)
+)
+SELECT pickup_date, direction, count(*) AS trip_count, sum(total_amount) AS total_revenue,
+  avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+FROM flows GROUP BY 1, 2 ORDER BY 1, 2"""
+
+VENDOR_MONTHLY_SHARE_SQL = _with(*_BASE) + """, labels AS (
+  SELECT code, min(trim(label, ' \t\n\r')) AS label FROM trip_codes WHERE code_set = 'VendorID' GROUP BY code
+), per AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, VendorID AS vendor_id, count(*) AS trip_count,
+    sum(total_amount) AS total_revenue FROM valid GROUP BY 1, 2
+)
+SELECT month, vendor_id, label, trip_count, total_revenue,
+  trip_count / sum(trip_count) OVER (PARTITION BY month) AS trip_share
+FROM per LEFT JOIN labels ON vendor_id = code ORDER BY 1, 2"""

@@ -296,3 +296,11 @@ def high_demand_zone_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     return graph.zone_flow_rank(_fact(spark, data_dir))
+
+
+def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airport_trip_summary(_fact(spark, data_dir), lookup_zone_rows(spark, _in(data_dir)))
+
+
+def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vendor_monthly_share(_valid(spark, data_dir), trip_codes(spark, _in(data_dir), "VendorID"))

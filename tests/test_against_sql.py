@@ -61,6 +61,8 @@ CASES = [
     (reports.mart_reconciliation, sql.MART_RECONCILIATION_SQL),
     (reports.zone_hour_demand_grid, sql.ZONE_HOUR_DEMAND_GRID_SQL),
     (reports.demand_spike_hours, sql.DEMAND_SPIKE_HOURS_SQL),
+    (reports.airport_trip_summary, sql.AIRPORT_TRIP_SUMMARY_SQL),
+    (reports.vendor_monthly_share, sql.VENDOR_MONTHLY_SHARE_SQL),
 ]
 
 
