@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,8 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run."""
-    path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder name under the shared folder for one run.
+
+    Nothing is created here: Spark's writers create folders on first write,
+    whatever the file system behind the URI.
+    """
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -54,7 +54,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def stream_path_for_file(path: str) -> str:
     """A glob that matches exactly one file, so a single file can be streamed."""
-    return path[:-1] + "[" + path[-1] + "]" if os.path.isfile(path) or "://" in path else path
+    is_file = os.path.isfile(path) or path.endswith(".parquet")
+    return path[:-1] + "[" + path[-1] + "]" if is_file else path
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
