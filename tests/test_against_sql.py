@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from farelane.plans import ingest, reference_sql as sql, reports, star
+from farelane.plans import feed, ingest, reference_sql as sql, reports, star
+from farelane.plans import feed_reference_sql as feed_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -63,6 +64,14 @@ CASES = [
     (reports.demand_spike_hours, sql.DEMAND_SPIKE_HOURS_SQL),
     (reports.airport_trip_summary, sql.AIRPORT_TRIP_SUMMARY_SQL),
     (reports.vendor_monthly_share, sql.VENDOR_MONTHLY_SHARE_SQL),
+    (feed.stream_ingest_trip_messages, feed_sql.INGESTED_MESSAGES_SQL),
+    (feed.stream_quarantine_bad_messages, feed_sql.QUARANTINED_MESSAGES_SQL),
+    (feed.stream_dedupe_resent_trips, feed_sql.FIRST_SENDS_SQL),
+    (feed.stream_fact_append, feed_sql.STREAMED_FACT_SQL),
+    (feed.stream_daily_revenue_upsert, feed_sql.STREAMED_DAILY_REVENUE_SQL),
+    (feed.stream_zone_window_counts, feed_sql.ZONE_WINDOW_COUNTS_SQL),
+    (feed.stream_late_message_report, feed_sql.LATE_MESSAGE_REPORT_SQL),
+    (feed.stream_publish_lag_stats, feed_sql.PUBLISH_LAG_STATS_SQL),
 ]
 
 
