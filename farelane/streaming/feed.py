@@ -8,10 +8,10 @@ sinks, which with their checkpoints are exactly-once: a restart resumes
 from the last committed batch without losing or doubling rows.
 
 Upserted tables (daily revenue, zone windows) are kept current in
-``foreachBatch``: each batch's rows are written to a log partitioned by
-the output key and batch id (a replayed batch overwrites its own
-folder), and only the keys the batch touched are recomputed from the log
-and overwritten in the table.  Results therefore do not depend on how
+``foreachBatch``: each batch's partial aggregates are written to a log
+partitioned by the output key and batch id (a replayed batch overwrites
+its own folder), and only the keys the batch touched are recomputed from
+the log and overwritten in the table.  Results therefore do not depend on how
 the stream was split into batches or where it restarted.
 """
 
@@ -200,33 +200,44 @@ def run_fact_append(feed: DataFrame, root: str) -> None:
 
 
 def _upsert_batch(log_root: str, table_root: str, key: str,
-                  summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function: log the batch, recompute touched keys, overwrite them."""
+                  partial: Callable[[DataFrame], DataFrame],
+                  final: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function: log the batch's partial aggregates, then
+    recompute the touched keys from the log and overwrite them in the table.
+
+    The log holds one row per batch and output key, so recomputing a key
+    reads one row per batch that touched it, not its trips.  A replayed
+    batch overwrites its own log folder, so it is never counted twice.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        parts = partial(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key, "batch_id").parquet(log_root))
         # Touched keys are dates: bounded by the calendar, not by the data.
-        touched = [r[0] for r in batch.select(key).distinct().collect()]
-        batch.unpersist()
+        touched = [r[0] for r in parts.select(key).distinct().collect()]
+        parts.unpersist()
         if not touched:
             return
         log = spark.read.parquet(log_root).filter(F.col(key).isin(touched))
-        fresh = summarise(log)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (final(log).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(table_root))
 
     return apply
 
 
-def daily_revenue(trips: DataFrame) -> DataFrame:
+def daily_partials(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("fare_amount").alias("avg_fare"),
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"),
+        F.sum("fare_amount").alias("fare_sum"), F.count("fare_amount").alias("fare_n"))
+
+
+def daily_revenue(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("pickup_date").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("fare_sum") / F.sum("fare_n")).alias("avg_fare"),
     )
 
 
@@ -234,8 +245,9 @@ def run_daily_upsert(feed: DataFrame, root: str) -> None:
     trips = first_sends(parsed_messages(feed))
     valid = trips.filter(trip_valid(trips)).select(
         F.to_date("pickup_at").alias("pickup_date"), "total_amount", "fare_amount")
-    q = (valid.writeStream.foreachBatch(_upsert_batch(f"{root}/daily_log", f"{root}/daily_revenue",
-                                                      "pickup_date", daily_revenue))
+    apply = _upsert_batch(f"{root}/daily_log", f"{root}/daily_revenue", "pickup_date",
+                          daily_partials, daily_revenue)
+    q = (valid.writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/_checkpoints/daily_revenue")
          .trigger(availableNow=True).start())
     _await(q)
@@ -260,15 +272,25 @@ def zone_windows(trips: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_date", "window_start", "window_end", "pu_location_id").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+_WINDOW_KEY = ["window_date", "window_start", "window_end", "pu_location_id"]
+
+
+def window_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
+
+
+def window_counts(partials: DataFrame) -> DataFrame:
+    """Merged counts; revenue stays null when every trip's total was null."""
+    return partials.groupBy(*_WINDOW_KEY).agg(
+        F.sum("n").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue"))
 
 
 def run_zone_windows(feed: DataFrame, root: str) -> None:
     rows = zone_windows(first_sends(parsed_messages(feed)))
-    q = (rows.writeStream.foreachBatch(_upsert_batch(f"{root}/window_log", f"{root}/zone_windows",
-                                                     "window_date", window_counts))
+    apply = _upsert_batch(f"{root}/window_log", f"{root}/zone_windows", "window_date",
+                          window_partials, window_counts)
+    q = (rows.writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/_checkpoints/zone_windows")
          .trigger(availableNow=True).start())
     _await(q)
