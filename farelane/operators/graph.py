@@ -37,11 +37,13 @@ def zone_flow_rank(fact: DataFrame, damping: float = DAMPING, tol: float = 1e-12
     shares = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p")).checkpoint()
     base = (1.0 - damping) / n
     x = nodes.select("zone_id", F.lit(1.0 / n).alias("x"))
+    # Every node contributes a zero, so nodes without in-edges keep a row.
+    zeros = nodes.select("zone_id", F.lit(0.0).alias("v"))
     for i in range(1, max_iter + 1):
-        contrib = shares.join(x.withColumnRenamed("zone_id", "src"), "src").groupBy(
-            F.col("dst").alias("zone_id")).agg(F.sum(F.col("x") * F.col("p")).alias("c"))
-        nxt = nodes.join(contrib, "zone_id", "left").select(
-            "zone_id", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
+        flows = shares.join(x.withColumnRenamed("zone_id", "src"), "src").select(
+            F.col("dst").alias("zone_id"), (F.col("x") * F.col("p")).alias("v"))
+        nxt = flows.unionByName(zeros).groupBy("zone_id").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("v")).alias("x"))
         if i % check_every == 0:
             nxt = nxt.checkpoint()
             diff = nxt.join(x.withColumnRenamed("x", "old"), "zone_id").agg(
