@@ -8,6 +8,7 @@ Stored layout under a lake root:
   partitioned by ``source_month``.
 * ``yellow_tripdata``: the source trip table, partitioned by pickup date
   and sorted by pickup zone within files.
+* ``month_row_counts``: raw and kept rows of each staged month.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ log = logging.getLogger("farelane.ingest")
 STAGED = "staged_trips"
 QUARANTINE = "quarantined_fares"
 SOURCE = "yellow_tripdata"
+COUNTS = "month_row_counts"
 
 STAGED_SCHEMA = T.StructType([*DECLARED_SCHEMA.fields, T.StructField(SOURCE_MONTH, T.StringType())])
 
@@ -118,6 +120,15 @@ def source_table(lake: Lake, start: str | None = None, end: str | None = None) -
     return df.select(*DECLARED_NAMES)
 
 
+def record_counts(lake: Lake, counts: dict[str, tuple[int, int]]) -> None:
+    """Keep each staged month's raw and kept row counts as an audit table."""
+    rows = [(m, raw, kept) for m, (raw, kept) in counts.items()]
+    df = lake.spark.createDataFrame(rows, "source_month string, raw_rows bigint, kept_rows bigint")
+    if not lake.exists(COUNTS):
+        lake.register(COUNTS, df.select("raw_rows", "kept_rows", SOURCE_MONTH).schema, [SOURCE_MONTH])
+    lake.overwrite_partitions(df, COUNTS, [SOURCE_MONTH])
+
+
 def ingest(spark: SparkSession, inputs: TripInputs, lake: Lake,
            months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
     """Whole ingest of the requested months into ``lake``; returns the source table."""
@@ -125,6 +136,7 @@ def ingest(spark: SparkSession, inputs: TripInputs, lake: Lake,
     raw = conform_trip_files(spark, list(inputs.trip_files), months)
     counts = count_months(raw, months)
     stage_months(lake, raw, months, counts)
+    record_counts(lake, counts)
     return rebuild_source(lake, months)
 
 

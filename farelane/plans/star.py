@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelane.operators.marts import mart_daily_trips, mart_hourly_trips, mart_location_trips
 from farelane.operators.quality import key_tests
 from farelane.operators.star import dim_datetime, dim_zones, fact_trips
-from farelane.plans.ingest import SOURCE, STAGED, ingest, source_table
+from farelane.plans.ingest import SOURCE, STAGED, ingest
 from farelane.schema import DEFAULT_MONTHS, FACT_COLUMNS, MEASURE_COLUMNS
 from farelane.session import fresh_dir, prepare
 from farelane.sources.files import TripInputs
@@ -186,7 +186,3 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     lake = Lake(spark, fresh_dir(spark, "refresh"))
     return refresh(spark, TripInputs.from_dir(data_dir), lake)
-
-
-def source_for(lake: Lake) -> DataFrame:
-    return source_table(lake)
