@@ -6,8 +6,10 @@ stored fact and dimensions, read back, so the fact is computed once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,21 +68,32 @@ def read_model(lake: Lake, name: str) -> DataFrame:
     return out
 
 
+def _store_wave(lake: Lake, plans: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Store independent models concurrently; Spark schedules their jobs side by side."""
+    def store(name: str) -> DataFrame:
+        return store_model(lake, name, plans[name]())
+
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(store), name) for name in plans}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star(lake: Lake, source: DataFrame) -> dict[str, DataFrame]:
-    """Store both dimensions and the fact, then the three marts from them."""
-    out = {
-        "dim_datetime": store_model(lake, "dim_datetime", dim_datetime(source)),
-        "dim_zones": store_model(lake, "dim_zones", dim_zones(source)),
-        "fact_trips": store_model(lake, "fact_trips", fact_trips(source)),
-    }
+    """Store both dimensions and the fact, then the three marts from them.
+
+    Each wave holds models that do not read one another.
+    """
+    out = _store_wave(lake, {
+        "dim_datetime": lambda: dim_datetime(source),
+        "dim_zones": lambda: dim_zones(source),
+        "fact_trips": lambda: fact_trips(source),
+    })
     fact = lake.read("fact_trips")
-    out["mart_daily_trips"] = store_model(lake, "mart_daily_trips", mart_daily_trips(fact))
-    out["mart_hourly_trips"] = store_model(
-        lake, "mart_hourly_trips", mart_hourly_trips(fact, lake.read("dim_datetime"))
-    )
-    out["mart_location_trips"] = store_model(
-        lake, "mart_location_trips", mart_location_trips(fact, lake.read("dim_zones"))
-    )
+    out.update(_store_wave(lake, {
+        "mart_daily_trips": lambda: mart_daily_trips(fact),
+        "mart_hourly_trips": lambda: mart_hourly_trips(fact, lake.read("dim_datetime")),
+        "mart_location_trips": lambda: mart_location_trips(fact, lake.read("dim_zones")),
+    }))
     return out
 
 
