@@ -74,7 +74,7 @@ def _store_wave(lake: Lake, plans: dict[str, Callable[[], DataFrame]]) -> dict[s
         return store_model(lake, name, plans[name]())
 
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(store), name) for name in plans}
+        futures = {name: pool.submit(inheritable_thread_target(lake.spark)(store), name) for name in plans}
         return {name: f.result() for name, f in futures.items()}
 
 
