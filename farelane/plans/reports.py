@@ -8,7 +8,6 @@ pushed-down filters and aggregate-first shuffles; nothing is stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelane.functions.predicates import fact_valid
 from farelane.operators import demand, graph, quality, reports
