@@ -149,7 +149,7 @@ class Lake:
         order = [*partition_by, *sort_by]
         if order:
             out = out.hint("rebalance", *partition_by).sortWithinPartitions(*order)
-        view = f"_farelane_{name}_incoming"
+        view = f"_{self.database}_{name}_incoming"
         out.createOrReplaceTempView(view)
         with _conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self.spark.sql(

@@ -184,3 +184,9 @@ def test_source_table_layout_is_partitioned_by_day_and_sorted_by_zone(spark, tmp
         assert zones == sorted(zones)
     again = ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"])
     assert sorted(again.collect()) == first
+
+
+def test_unconvertible_column_fails_naming_the_file(spark, tmp_path):
+    path = write_month(tmp_path, "2023-01", month_table("2023-01", PULocationID=pa.array(["10", "20"])))
+    with pytest.raises(ConformError, match="yellow_tripdata_2023-01.*PULocationID"):
+        conform_trip_files(spark, [path])
