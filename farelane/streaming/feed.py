@@ -18,10 +18,12 @@ the stream was split into batches or where it restarted.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,6 +38,10 @@ from farelane.streaming.messages import (
     with_reason,
 )
 
+# The stateful function below runs in Python workers; shipping this module's
+# functions by value means executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Watermark on publish time: how far the feed may run out of order.  A
 # message arriving more than this behind the newest publish time seen is
 # late: a redelivered copy is then dropped without state.

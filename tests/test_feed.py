@@ -220,3 +220,27 @@ def test_batches_and_restart_do_not_change_results(spark, sf_dir, tmp_path):
     assert_same_rows(daily, whole, "daily after restart")
     ids = sorted(r[0] for r in spark.read.parquet(f"{root}/first_sends").select("message_id").collect())
     assert ids == whole_ids
+
+
+def test_workers_need_no_installed_library(tmp_path, small_dir):
+    """A job with Python-side state runs when only the calling process can import the library."""
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run.py"
+    script.write_text(textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+        spark.sparkContext.setCheckpointDir({str(tmp_path / "ck")!r})
+        from farelane.plans import feed
+        print("ROWS", feed.stream_dedupe_resent_trips(spark, {small_dir!r}).count())
+    """))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "ROWS" in out.stdout, out.stderr[-2000:]
