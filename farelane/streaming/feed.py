@@ -79,15 +79,26 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def _trigger(writer, every: str | None):
+    """Process what is available and stop (``every`` None), or run every ``every``."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
+def _finish(queries: list, every: str | None) -> list:
+    """Wait for available-now queries; hand running ones back to the caller."""
+    if every is None:
+        for q in queries:
+            _await(q)
+    return queries
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               trigger_once: bool = True):
+               every: str | None = None):
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
         .outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return _trigger(w, every).start()
 
 
 # parsed and quarantined messages ---------------------------------------
@@ -107,14 +118,17 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
         "message_id", "publish_time", "reason", "payload", F.to_date("publish_time").alias("publish_date"))
 
 
-def run_ingest(feed: DataFrame, root: str) -> None:
-    """Store parsed messages and quarantined messages, each in its own table."""
+def run_ingest(feed: DataFrame, root: str, every: str | None = None) -> list:
+    """Store parsed messages and quarantined messages, each in its own table.
+
+    With ``every`` (such as "1 minute") the queries keep running and are
+    returned; without it they process what is available and stop.
+    """
     q1 = _file_sink(parsed_messages(feed).drop("event_time"), f"{root}/messages", f"{root}/_checkpoints/messages",
-                    ["publish_date"])
+                    ["publish_date"], every)
     q2 = _file_sink(quarantined_messages(feed), f"{root}/quarantine", f"{root}/_checkpoints/quarantine",
-                    ["publish_date"])
-    _await(q1)
-    _await(q2)
+                    ["publish_date"], every)
+    return _finish([q1, q2], every)
 
 
 # resent trips -------------------------------------------------------------
@@ -172,9 +186,10 @@ def first_sends(parsed: DataFrame, buckets: int = RESEND_BUCKETS) -> DataFrame:
     )
 
 
-def run_dedupe(feed: DataFrame, root: str) -> None:
+def run_dedupe(feed: DataFrame, root: str, every: str | None = None) -> list:
     out = first_sends(parsed_messages(feed)).withColumn("publish_date", F.to_date("publish_time"))
-    _await(_file_sink(out, f"{root}/first_sends", f"{root}/_checkpoints/first_sends", ["publish_date"]))
+    q = _file_sink(out, f"{root}/first_sends", f"{root}/_checkpoints/first_sends", ["publish_date"], every)
+    return _finish([q], every)
 
 
 # fact append --------------------------------------------------------------
@@ -197,9 +212,10 @@ def streamed_fact(trips: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def run_fact_append(feed: DataFrame, root: str) -> None:
+def run_fact_append(feed: DataFrame, root: str, every: str | None = None) -> list:
     out = streamed_fact(first_sends(parsed_messages(feed)))
-    _await(_file_sink(out, f"{root}/fact_trips", f"{root}/_checkpoints/fact_trips", ["pickup_date"]))
+    q = _file_sink(out, f"{root}/fact_trips", f"{root}/_checkpoints/fact_trips", ["pickup_date"], every)
+    return _finish([q], every)
 
 
 # upserted tables ----------------------------------------------------------
@@ -247,16 +263,14 @@ def daily_revenue(partials: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_upsert(feed: DataFrame, root: str) -> None:
+def run_daily_upsert(feed: DataFrame, root: str, every: str | None = None) -> list:
     trips = first_sends(parsed_messages(feed))
     valid = trips.filter(trip_valid(trips)).select(
         F.to_date("pickup_at").alias("pickup_date"), "total_amount", "fare_amount")
     apply = _upsert_batch(f"{root}/daily_log", f"{root}/daily_revenue", "pickup_date",
                           daily_partials, daily_revenue)
-    q = (valid.writeStream.foreachBatch(apply)
-         .option("checkpointLocation", f"{root}/_checkpoints/daily_revenue")
-         .trigger(availableNow=True).start())
-    _await(q)
+    w = valid.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoints/daily_revenue")
+    return _finish([_trigger(w, every).start()], every)
 
 
 WINDOW_MINUTES = 15
@@ -292,14 +306,12 @@ def window_counts(partials: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue"))
 
 
-def run_zone_windows(feed: DataFrame, root: str) -> None:
+def run_zone_windows(feed: DataFrame, root: str, every: str | None = None) -> list:
     rows = zone_windows(first_sends(parsed_messages(feed)))
     apply = _upsert_batch(f"{root}/window_log", f"{root}/zone_windows", "window_date",
                           window_partials, window_counts)
-    q = (rows.writeStream.foreachBatch(apply)
-         .option("checkpointLocation", f"{root}/_checkpoints/zone_windows")
-         .trigger(availableNow=True).start())
-    _await(q)
+    w = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoints/zone_windows")
+    return _finish([_trigger(w, every).start()], every)
 
 
 # reports over stored messages ---------------------------------------------

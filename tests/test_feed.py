@@ -244,3 +244,25 @@ def test_workers_need_no_installed_library(tmp_path, small_dir):
     out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
                          capture_output=True, text=True, timeout=600)
     assert "ROWS" in out.stdout, out.stderr[-2000:]
+
+
+def test_continuous_ingest_picks_up_new_files(spark, sf_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    parts = _split_feed(sf_dir, str(tmp_path), 2)
+    shutil.copy(parts[0], inbox)
+    root = str(tmp_path / "out")
+    queries = feed.run_ingest(feed.feed_stream(spark, str(inbox)), root, every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        first = spark.read.parquet(f"{root}/messages").count()
+        shutil.copy(parts[1], inbox)
+        for q in queries:
+            q.processAllAvailable()
+        total = spark.read.parquet(f"{root}/messages").count()
+    finally:
+        for q in queries:
+            q.stop()
+    assert 0 < first < total
+    assert total == spark.read.parquet(f"{root}/messages").select("message_id").distinct().count()
