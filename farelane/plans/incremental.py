@@ -72,34 +72,49 @@ def refresh_marts(lake: Lake, months: Sequence[str], dates: Sequence[dt.date]) -
                               "mart_hourly_trips", ["pickup_date"], sort_by=["hour_of_day"])
 
 
-def _start(spark: SparkSession, data_dir: str, first: Sequence[str]) -> tuple[TripInputs, Lake]:
+def start_fact(spark: SparkSession, inputs: TripInputs, lake: Lake, first: Sequence[str]) -> None:
+    """Stage ``first`` months and store their source table and fact."""
     prepare(spark)
-    inputs = TripInputs.from_dir(data_dir)
-    lake = Lake(spark, fresh_dir(spark, "incremental"))
     raw = conform_trip_files(spark, list(inputs.trip_files), list(first))
     stage_months(lake, raw, list(first), count_months(raw, list(first)))
     source = rebuild_source(lake, list(first))
     store_model(lake, "fact_trips", fact_trips(source))
-    return inputs, lake
+
+
+def start_marts(lake: Lake) -> None:
+    """Store the daily and hourly marts of the stored fact and source table."""
+    fact = lake.read("fact_trips")
+    source = lake.read("yellow_tripdata").select(*DECLARED_NAMES)
+    store_model(lake, "mart_daily_trips", mart_daily_trips(fact))
+    store_model(lake, "mart_hourly_trips", mart_hourly_trips(fact, dim_datetime(source)))
+
+
+def merge_and_refresh(spark: SparkSession, inputs: TripInputs, lake: Lake, month: str,
+                      all_months: Sequence[str]) -> list[dt.date]:
+    """Merge ``month`` into the fact, then refresh both marts for the dates it touched."""
+    dates = merge_month(spark, inputs, lake, month, all_months)
+    refresh_marts(lake, all_months, dates)
+    return dates
+
+
+FIRST = ["2023-01", "2023-02"]
+ALL = ["2023-01", "2023-02", "2023-03"]
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact of January and February, then March merged in by touched dates."""
-    inputs, lake = _start(spark, data_dir, ["2023-01", "2023-02"])
-    merge_month(spark, inputs, lake, "2023-03", ["2023-01", "2023-02", "2023-03"])
+    inputs, lake = TripInputs.from_dir(data_dir), Lake(spark, fresh_dir(spark, "incremental"))
+    start_fact(spark, inputs, lake, FIRST)
+    merge_month(spark, inputs, lake, "2023-03", ALL)
     return read_model(lake, "fact_trips")
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and hourly marts of January and February, refreshed after merging March."""
-    inputs, lake = _start(spark, data_dir, ["2023-01", "2023-02"])
-    fact = lake.read("fact_trips")
-    source = lake.read("yellow_tripdata").select(*DECLARED_NAMES)
-    store_model(lake, "mart_daily_trips", mart_daily_trips(fact))
-    store_model(lake, "mart_hourly_trips", mart_hourly_trips(fact, dim_datetime(source)))
-    months = ["2023-01", "2023-02", "2023-03"]
-    dates = merge_month(spark, inputs, lake, "2023-03", months)
-    refresh_marts(lake, months, dates)
+    inputs, lake = TripInputs.from_dir(data_dir), Lake(spark, fresh_dir(spark, "incremental"))
+    start_fact(spark, inputs, lake, FIRST)
+    start_marts(lake)
+    merge_and_refresh(spark, inputs, lake, "2023-03", ALL)
     return read_model(lake, "mart_daily_trips")
 
 

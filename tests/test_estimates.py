@@ -134,3 +134,36 @@ def test_incremental_merge_equals_full_rebuild(spark, sf_dir, duck):
     assert_same_rows(merged.collect(), duck.execute(sql.FACT_TRIPS_SQL).fetchall(), "merge")
     daily = incremental.incremental_mart_refresh(spark, sf_dir)
     assert_same_rows(daily.collect(), duck.execute(sql.MART_DAILY_SQL).fetchall(), "mart refresh")
+
+
+def test_incremental_refresh_rewrites_only_touched_days(spark, sf_dir, duck, tmp_path):
+    import glob
+    import os
+
+    from farelane.plans import reference_sql as sql
+    from farelane.plans.star import read_model
+    from farelane.sources.lake import Lake
+
+    inputs = TripInputs.from_dir(sf_dir)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    incremental.start_fact(spark, inputs, lake, incremental.FIRST)
+    incremental.start_marts(lake)
+
+    def files(name):
+        return {p: os.path.getmtime(p) for p in glob.glob(str(tmp_path / "lake" / name / "*" / "*.parquet"))}
+
+    before = files("fact_trips")
+    dates = incremental.merge_and_refresh(spark, inputs, lake, "2023-03", incremental.ALL)
+    after = files("fact_trips")
+    touched = {f"pickup_date={d.isoformat()}" for d in dates}
+    for path, mtime in before.items():
+        if os.path.basename(os.path.dirname(path)) not in touched:
+            assert after.get(path) == mtime, path
+    assert_same_rows(read_model(lake, "mart_hourly_trips").collect(),
+                     duck.execute(sql.MART_HOURLY_SQL).fetchall(), "hourly refresh")
+    assert_same_rows(read_model(lake, "mart_daily_trips").collect(),
+                     duck.execute(sql.MART_DAILY_SQL).fetchall(), "daily refresh")
+    again = incremental.merge_and_refresh(spark, inputs, lake, "2023-03", incremental.ALL)
+    assert again == dates
+    assert_same_rows(read_model(lake, "fact_trips").collect(),
+                     duck.execute(sql.FACT_TRIPS_SQL).fetchall(), "repeated merge")
