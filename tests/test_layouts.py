@@ -57,9 +57,15 @@ def test_counts_and_tests_are_recorded(lake):
     assert lake.read("model_tests").count() == 6
 
 
+STORED = ["staged_trips", "yellow_tripdata", "month_row_counts", "dim_datetime", "dim_zones",
+          "fact_trips", "mart_daily_trips", "mart_hourly_trips", "mart_location_trips", "model_tests"]
+
+
 def test_rebuilding_gives_the_same_tables(lake, spark, small_dir):
-    before = {n: sorted(map(str, lake.read(n).collect())) for n in ("fact_trips", "mart_daily_trips")}
+    before = {n: sorted(map(str, lake.read(n).collect())) for n in STORED}
     source = ingest(spark, TripInputs.from_dir(small_dir), lake)
     build_star(lake, source)
-    after = {n: sorted(map(str, lake.read(n).collect())) for n in ("fact_trips", "mart_daily_trips")}
-    assert before == after
+    run_tests(lake)
+    after = {n: sorted(map(str, lake.read(n).collect())) for n in STORED}
+    for name in STORED:
+        assert before[name] == after[name], name
