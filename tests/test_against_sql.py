@@ -82,3 +82,31 @@ def test_job_matches_sql(spark, sf_dir, duck, job, statement):
     names = [d[0] for d in expected.description]
     assert df.columns == names
     assert_same_rows(df.collect(), expected.fetchall(), job.__name__)
+
+
+ODD_CASES = [
+    (ingest.stage_monthly_trips, sql.STAGED_ROWS_SQL),
+    (star.build_fact_trips, sql.FACT_TRIPS_SQL),
+    (star.build_mart_hourly_trips, sql.MART_HOURLY_SQL),
+    (reports.build_dim_zones_from_lookup, sql.DIM_ZONES_FROM_LOOKUP_SQL),
+    (reports.revenue_by_payment_type, sql.REVENUE_BY_PAYMENT_TYPE_SQL),
+    (reports.dedupe_exact_trip_rows, sql.EXACT_ROW_COPIES_SQL),
+    (reports.duplicate_trip_ids, sql.DUPLICATE_TRIP_IDS_SQL),
+    (feed.stream_quarantine_bad_messages, feed_sql.QUARANTINED_MESSAGES_SQL),
+    (feed.stream_dedupe_resent_trips, feed_sql.FIRST_SENDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_tables(spark, job, statement):
+    import os
+
+    from tests.conftest import data_root, duck_for
+
+    odd_dir = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd tables")
+    df = job(spark, odd_dir)
+    expected = duck_for(odd_dir).execute(statement)
+    assert df.columns == [d[0] for d in expected.description]
+    assert_same_rows(df.collect(), expected.fetchall(), job.__name__)
