@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from farelane.llm.common import packed, unpacked
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6, 7)
 BUCKETS = 1 << 18
 #: The classifier's weights are fitted on at most this many labelled texts;
 #: the log-count ratios come from all of them.
-FIT_ROWS = 20_000
+FIT_ROWS = 8_000
 #: n-grams whose class difference is at least this many standard errors take part.
 MIN_Z = 3.0
 
@@ -73,22 +73,21 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 def fit_weights(rows: list[np.ndarray], labels: np.ndarray, values: np.ndarray,
                 steps: int = 400, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Logistic regression over present features, each with its own value."""
-    flat = np.concatenate([*rows, np.empty(0, np.int64)])
-    doc = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    weights, bias = np.ones(len(values)), 0.0
-    moments = [np.zeros(len(values) + 1), np.zeros(len(values) + 1)]
-    scaled = values[flat]
+    """Logistic regression over present features, each with its own value;
+    gradient steps with running means (Adam) from zero weights."""
+    flat = np.concatenate([*rows, np.empty(0, np.int32)])
+    doc = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
+    weights, scaled = np.zeros(len(values) + 1), values[flat]
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        margins = np.bincount(doc, weights[flat] * scaled, len(rows)) + bias
+        margins = np.bincount(doc, weights[flat] * scaled, len(rows)) + weights[-1]
         errors = 1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels
-        slope = np.bincount(flat, errors[doc] * scaled, len(values)) / len(rows)
-        slope = np.append(slope + ridge * (weights - 1), errors.mean())
-        moments[0] = 0.9 * moments[0] + 0.1 * slope
-        moments[1] = 0.99 * moments[1] + 0.01 * slope**2
-        move = 0.05 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
-    return weights * values, bias
+        slope = np.append(np.bincount(flat, errors[doc] * scaled, len(values)) / len(rows), errors.mean())
+        slope[:-1] += ridge * weights[:-1]
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope**2
+        weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return weights[:-1] * values, float(weights[-1])
 
 
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -124,7 +123,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     sample = (rows.orderBy(F.xxhash64("text"), "label").limit(fit_rows)
               .select("label", features("text").alias("found")).toPandas())
-    fitted, bias = fit_weights([np.asarray(x, np.int64) for x in sample["found"]],
+    fitted, bias = fit_weights([np.asarray(x, np.int32) for x in sample["found"]],
                                sample["label"].to_numpy(np.float64), values)
     weights[buckets] = fitted
     return ToxicityModel(weights, bias)
