@@ -17,8 +17,9 @@ BUCKETS = 1 << 18
 #: The classifier's weights are fitted on at most this many labelled texts;
 #: the log-count ratios come from all of them.
 FIT_ROWS = 8_000
-#: n-grams whose class difference is at least this many standard errors take part.
-MIN_Z = 3.0
+#: The n-grams whose log-count ratios are surest take part: this many at most,
+#: each at least so many standard errors from zero.
+FEATURES, MIN_Z = 4096, 3.0
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -112,7 +113,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     p, q = (counts["toxic"] + 1) / (toxic + 2), (counts["clean"] + 1) / (clean + 2)
     ratio = np.log(p / q)
     error = np.sqrt((1 - p) / (p * (toxic + 2)) + (1 - q) / (q * (clean + 2)))
-    chosen = (ratio.abs() >= MIN_Z * error).to_numpy()
+    sure = (ratio.abs() / error).to_numpy()
+    chosen = np.sort(np.argsort(-sure, kind="stable")[:min(FEATURES, (sure >= MIN_Z).sum())])
     buckets, values = counts["bucket"].to_numpy()[chosen], ratio.to_numpy()[chosen]
     place = np.full(BUCKETS, -1, np.int64)
     place[buckets] = np.arange(len(buckets))
