@@ -19,10 +19,10 @@ BANDS, BAND_ROWS = 32, 6
 SIZE = 320
 #: Rounds in which each band's members are compared with one common member.
 CENTRE_ROUNDS = 2
-#: One bit of each coordinate is kept beside the bands.  Two sets differ in
-#: SIZE * (1 - similarity) / 2 of them on average; pairs beyond that by more than
-#: this many standard deviations can't be links.
-MARGIN = 4.5
+#: Four bits of each coordinate are kept beside the bands.  Two sets differ in
+#: SIZE * (1 - similarity) * 15 / 16 of them on average; pairs beyond that by more
+#: than this many standard deviations don't get an exact check.
+MARGIN = 4.0
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,8 +99,9 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 
 def sketch_bits(sketch: np.ndarray) -> np.ndarray:
-    """One bit of each coordinate, packed into 64-bit words."""
-    return np.packbits((mix(sketch) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+    """Four bits of each coordinate, packed into 64-bit words."""
+    bits = (mix(sketch) & np.uint64(15)).astype(np.uint8)
+    return (bits[:, ::2] | bits[:, 1::2] << 4).copy().view(np.int64)
 
 
 def _sketched(rows: DataFrame, words: int) -> DataFrame:
@@ -137,9 +138,12 @@ def _node_sets(rows: DataFrame, words: int) -> DataFrame:
 def _may_link(similarity: float) -> Column:
     """Whether sizes and sketch bits leave a link between x and y possible."""
     differ = F.lit(0)
-    for i in range(SIZE // 64):
-        differ = differ + F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i]))
-    p = (1 - similarity) / 2
+    for i in range(SIZE // 16):
+        # The highest bit of each group of four tells whether the group differs.
+        x = F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])
+        any_of_four = x.bitwiseOR(F.shiftleft(x, 1)).bitwiseOR(F.shiftleft(x, 2)).bitwiseOR(F.shiftleft(x, 3))
+        differ = differ + F.bit_count(any_of_four.bitwiseAND(F.lit(-0x7777777777777778)))
+    p = (1 - similarity) * 15 / 16
     most = int(SIZE * p + MARGIN * (SIZE * p * (1 - p)) ** 0.5)
     return ((F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * (similarity - 1e-9)) & (differ <= most))
 
