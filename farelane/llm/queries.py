@@ -29,6 +29,9 @@ from farelane.session import prepare
 
 #: One document in this many is kept out of training, by a hash of its id.
 FOLDS = 5
+#: Up to this many labels (16 bytes each) go to every executor; more are joined by
+#: a shuffle.
+BROADCAST_LABELS = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,7 +62,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A classifier learnt from the labelled documents outside the held-out fold."""
     docs = read(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text")
-    labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = read(spark, data_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)  # so that no text has to be shuffled
     return toxicity.train_toxicity(docs.join(labels, "doc_id"))
 
 

@@ -14,8 +14,8 @@ from farelane.llm.common import packed, unpacked
 
 ORDERS = (4, 5, 6, 7)
 BUCKETS = 1 << 18
-#: The classifier's weights are fitted on at most this many labelled texts;
-#: the log-count ratios come from all of them.
+#: The classifier's weights are fitted on a random sample of about this many
+#: labelled texts at most; the log-count ratios come from all of them.
 FIT_ROWS = 8_000
 #: The n-grams whose log-count ratios are surest take part: this many at most,
 #: each at least so many standard errors from zero.
@@ -97,8 +97,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     The log-count ratio of every n-gram is taken over all labelled texts.  Those
     that tell the classes apart become features with the ratio as their value,
-    and a logistic regression weighs them on ``fit_rows`` texts at most, chosen
-    by hash.  With one class only, every text gets that class's share.
+    and a logistic regression weighs them on a sample of about
+    ``fit_rows`` texts at most.  With one class only, every text gets that class's share.
     """
     rows = (labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("int").alias("label"))
             .where("label IN (0, 1)"))
@@ -123,7 +123,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([(found := place[grams(text)])[found >= 0].astype(np.int32) for text in texts])
 
-    sample = (rows.orderBy(F.xxhash64("text"), "label").limit(fit_rows)
+    sample = (rows.sample(min(1.0, fit_rows / (clean + toxic)), seed=1)
               .select("label", features("text").alias("found")).toPandas())
     fitted, bias = fit_weights([np.asarray(x, np.int32) for x in sample["found"]],
                                sample["label"].to_numpy(np.float64), values)
