@@ -53,6 +53,8 @@ def zone_flow_rank(fact: DataFrame, damping: float = DAMPING, tol: float = 1e-12
                 break
         else:
             x = nxt
+    else:
+        raise RuntimeError(f"the ranking did not settle within {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     ins = edges.groupBy(F.col("dst").alias("zone_id")).agg(F.sum("w").alias("in_trips"))
     outs = out_w.select(F.col("src").alias("zone_id"), F.col("out_total").alias("out_trips"))

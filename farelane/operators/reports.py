@@ -430,7 +430,9 @@ def fare_outliers_by_route(fact: DataFrame, min_trips: int = 20, factor: float =
 
 def approx_distinct_routes_per_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct zone pairs per date (nulls count)."""
-    route = F.struct("pickup_location_id", "dropoff_location_id")
+    # Hashes skip nulls, so without the flags (5, null) and (null, 5) are alike.
+    zones = ["pickup_location_id", "dropoff_location_id"]
+    route = F.struct(*zones, *[F.col(zone).isNull().alias(f"no_{zone}") for zone in zones])
     return fact.groupBy("pickup_date").agg(
         F.approx_count_distinct(route, rsd).alias("approx_routes"),
         _count().alias("trips"),

@@ -120,7 +120,8 @@ class Lake:
         order = [*partition_by, *sort_by]
         if order:
             out = out.sortWithinPartitions(*order)
-        writer = out.write.mode("overwrite").format("parquet")
+        # Static, whatever the session says: no partition of the old table stays.
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))

@@ -47,8 +47,9 @@ _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n, _ in PAYLOA
 
 def bad_payload_reason(payload: Column) -> Column:
     """'null_payload', 'empty_payload' or 'invalid_json'; null for a JSON object."""
-    trimmed = F.trim(payload)
-    is_object = F.json_object_keys(payload).isNotNull() & trimmed.endswith("}")
+    # As the only item of an array: text after the object would break the array.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    is_object = F.json_object_keys(payload).isNotNull() & alone
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
         .when(payload == "", F.lit("empty_payload"))
