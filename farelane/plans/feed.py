@@ -9,66 +9,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from farelane.schema import FACT_COLUMNS
 from farelane.session import fresh_dir, prepare
 from farelane.sources.files import TripInputs
 from farelane.streaming import feed
 from farelane.streaming.messages import PARSED_COLUMNS
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _streamed(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Stream the whole feed into a new folder and return it."""
     prepare(spark)
-    return feed.feed_stream(spark, feed.stream_path_for_file(TripInputs.from_dir(data_dir).trip_messages))
-
-
-def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "feed")
-    feed.run_ingest(_feed(spark, data_dir), root)
-    return spark.read.parquet(f"{root}/messages")
+    path = feed.stream_path_for_file(TripInputs.from_dir(data_dir).trip_messages)
+    feed.run_feed(feed.feed_stream(spark, path), root, tables)
+    return root
 
 
 def stream_ingest_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingested(spark, data_dir).select(*PARSED_COLUMNS).orderBy("message_id")
+    """One row of typed trip fields per message with a readable payload."""
+    return feed.read_log(spark, _streamed(spark, data_dir), "messages").select(*PARSED_COLUMNS)
 
 
 def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed")
-    feed.run_ingest(_feed(spark, data_dir), root)
-    return spark.read.parquet(f"{root}/quarantine").select(
-        "message_id", "publish_time", "reason", "payload").orderBy("message_id")
+    """Messages whose payload can't be read, with the reason."""
+    return feed.read_log(spark, _streamed(spark, data_dir), "quarantine").select(
+        "message_id", "publish_time", "reason", "payload")
 
 
 def stream_dedupe_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed")
-    feed.run_dedupe(_feed(spark, data_dir), root)
-    return spark.read.parquet(f"{root}/first_sends").select(*PARSED_COLUMNS).orderBy("message_id")
+    """Messages without trips sent again shortly after under a new id."""
+    return feed.first_sends(spark, _streamed(spark, data_dir, "sends"))
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed")
-    feed.run_fact_append(_feed(spark, data_dir), root)
-    return spark.read.parquet(f"{root}/fact_trips").select(*FACT_COLUMNS)
+    """Valid streamed trips in the trip fact's layout."""
+    return feed.streamed_fact_rows(spark, _streamed(spark, data_dir, "sends", "fact_trips"))
 
 
 def stream_daily_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed")
-    feed.run_daily_upsert(_feed(spark, data_dir), root)
+    """Streamed trips, revenue and mean fare per pickup date."""
+    root = _streamed(spark, data_dir, "sends", "daily_revenue")
     return spark.read.parquet(f"{root}/daily_revenue").select(
         "pickup_date", "trips", "total_revenue", "avg_fare").orderBy("pickup_date")
 
 
 def stream_zone_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed")
-    feed.run_zone_windows(_feed(spark, data_dir), root)
+    """Streamed trips and revenue per 15-minute pickup window and zone."""
+    root = _streamed(spark, data_dir, "sends", "zone_windows")
     return spark.read.parquet(f"{root}/zone_windows").select(
-        "window_start", "window_end", "pu_location_id", "trips", "revenue").orderBy(
-        "window_start", "pu_location_id")
+        "window_start", "window_end", "pu_location_id", "trips", "revenue")
+
+
+def stream_zone_window_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup window and zone, trips that came too late to count, and by how much."""
+    return feed.late_windows(feed.first_sends(spark, _streamed(spark, data_dir, "sends")))
 
 
 def stream_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.late_message_report(_ingested(spark, data_dir))
+    """Messages per publish date and class of delay."""
+    return feed.late_message_report(stream_ingest_trip_messages(spark, data_dir))
 
 
 def stream_publish_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.publish_lag_stats(_ingested(spark, data_dir))
+    """Typical and greatest delay per gateway and publish date."""
+    return feed.publish_lag_stats(stream_ingest_trip_messages(spark, data_dir))

@@ -1,54 +1,61 @@
 """Streaming jobs over the trip message feed.
 
-The feed is read as a file stream.  Redelivered copies (same message id,
-same publish time) are dropped by streaming deduplication on
-(message_id, publish time) under a watermark on publish time, so the
-state holds only ids of the last watermark span.  Outputs go to file
-sinks, which with their checkpoints are exactly-once: a restart resumes
-from the last committed batch without losing or doubling rows.
-
-Upserted tables (daily revenue, zone windows) are kept current in
-``foreachBatch``: each batch's partial aggregates are written to a log
-partitioned by the output key and batch id (a replayed batch overwrites
-its own folder), and only the keys the batch touched are recomputed from
-the log and overwritten in the table.  Results therefore do not depend on how
-the stream was split into batches or where it restarted.
+The feed is read as a file stream, and one query keeps all its tables
+current, batch by batch.  Results don't depend on how the feed was split into
+batches, on the order in which messages arrive, or on restarts:
+
+* ``messages`` and ``quarantine`` take each message id once.  Copies share their
+  publish time, so a batch is compared with the stored ids of its own publish
+  dates only, however late a copy comes.
+* ``sends`` logs the trips each batch adds.  If an earlier send of a trip
+  arrives after a later one, the later one is withdrawn by one more row.
+  ``first_sends`` reads the trips that count.
+* ``fact_trips`` logs valid trips alike; ``streamed_fact_rows`` reads them.
+* ``daily_revenue`` and ``zone_windows`` are computed anew for the pickup dates
+  that a batch touched.
+
+Each log is partitioned by date and batch, so a batch that runs again after a
+failure overwrites its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from farelane.functions.columns import duration_minutes, hour_key, surrogate_key, timestamp_text
 from farelane.schema import FACT_COLUMNS
 from farelane.streaming.messages import (
     MESSAGE_SCHEMA,
     PARSED_COLUMNS,
+    PAYLOAD_FIELDS,
     parse_fields,
     trip_valid,
     with_reason,
 )
 
-# The stateful function below runs in Python workers; shipping this module's
-# functions by value means executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Watermark on publish time: how far the feed may run out of order.  A
-# message arriving more than this behind the newest publish time seen is
-# late: a redelivered copy is then dropped without state.
-FEED_DELAY = "1 hour"
 # Identical payloads published within this span are one trip sent twice.
 RESEND_SPAN_SECONDS = 600
 
+_SENT = "message_id bigint, publish_time timestamp_ntz, "
+_TRIP = "producer string, schema_version string, " + ", ".join(f"{n} {t}" for n, t in PAYLOAD_FIELDS)
+_FACT = ("trip_id string, pickup_datetime_id string, dropoff_datetime_id string, pickup_location_id bigint, "
+         "dropoff_location_id bigint, passenger_count bigint, trip_distance double, fare_amount double, "
+         "tip_amount double, total_amount double, trip_duration_minutes bigint")
+
+# The date column that each log is partitioned by, and its other columns.
+LOGS: dict[str, tuple[str, str]] = {
+    "messages": ("publish_date", f"{_SENT}{_TRIP}, payload_key string"),
+    "quarantine": ("publish_date", f"{_SENT}reason string, payload string"),
+    "sends": ("pickup_date", f"{_SENT}{_TRIP}, counts boolean"),
+    "fact_trips": ("pickup_date", f"{_SENT}{_FACT}"),
+}
+
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream; ``path`` is a folder of Parquet files or a glob."""
@@ -64,143 +71,136 @@ def stream_path_for_file(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]" if is_file else path
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a message id (copies share the publish time)."""
-    return (
-        feed.withColumn("event_time", F.col("publish_time").cast("timestamp"))
-        .withWatermark("event_time", FEED_DELAY)
-        .dropDuplicates(["message_id", "event_time"])
-    )
+# logs ---------------------------------------------------------------------
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _append(rows: DataFrame, root: str, log: str, batch_id: int) -> None:
+    """Add a batch's rows to a log, in place of those of an earlier try."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(LOGS[log][0], "batch_id").parquet(f"{root}/{log}"))
 
 
-def _trigger(writer, every: str | None):
-    """Process what is available and stop (``every`` None), or run every ``every``."""
-    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+def _exists(spark: SparkSession, path: str) -> bool:
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder))
 
 
-def _finish(queries: list, every: str | None) -> list:
-    """Wait for available-now queries; hand running ones back to the caller."""
-    if every is None:
-        for q in queries:
-            _await(q)
-    return queries
+def read_log(spark: SparkSession, root: str, log: str,
+             dates: Collection[dt.date | None] | None = None) -> DataFrame:
+    """A log's rows, of all dates or of ``dates``, whose folders alone are listed then."""
+    key, columns = LOGS[log]
+    schema = T.StructType.fromDDL(f"{columns}, {key} date, batch_id bigint")
+    path = f"{root}/{log}"
+    if dates is None:
+        folders = [path]
+    else:
+        names = ["__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in dates]
+        folders = [f"{path}/{key}={name}" for name in names]
+    folders = [f for f in folders if _exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               every: str | None = None):
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return _trigger(w, every).start()
+def _dates(rows: DataFrame, *columns: Column) -> set[dt.date | None]:
+    """The dates found in ``columns``: as many as the calendar has, not as there are rows."""
+    return {r[0] for r in rows.select(F.explode(F.array(*columns))).distinct().collect()}
 
 
-# parsed and quarantined messages ---------------------------------------
+# messages -----------------------------------------------------------------
 
 
-def parsed_messages(feed: DataFrame) -> DataFrame:
-    """Distinct messages whose payload is a JSON object, typed, with payload text."""
-    m = with_reason(distinct_messages(feed))
-    return parse_fields(m.filter(F.col("reason").isNull()), keep=("event_time",)).withColumn(
-        "publish_date", F.to_date("publish_time"))
+def _store_messages(batch: DataFrame, root: str, batch_id: int) -> set[dt.date | None]:
+    """Store the messages that no earlier batch brought; return the batch's publish dates."""
+    spark = batch.sparkSession
+    day = F.to_date("publish_time")
+    dates = _dates(batch, day)
+    copy = ["message_id", "publish_time"]
 
+    def fresh(rows: DataFrame, log: str) -> DataFrame:
+        known = read_log(spark, root, log, dates).where(F.col("batch_id") < batch_id).select(*copy)
+        return rows.dropDuplicates(copy).join(known, copy, "left_anti").withColumn("publish_date", day)
 
-def quarantined_messages(feed: DataFrame) -> DataFrame:
-    """Distinct messages whose payload is null, empty or not a JSON object."""
-    m = with_reason(distinct_messages(feed))
-    return m.filter(F.col("reason").isNotNull()).select(
-        "message_id", "publish_time", "reason", "payload", F.to_date("publish_time").alias("publish_date"))
-
-
-def run_ingest(feed: DataFrame, root: str, every: str | None = None) -> list:
-    """Store parsed messages and quarantined messages, each in its own table.
-
-    With ``every`` (such as "1 minute") the queries keep running and are
-    returned; without it they process what is available and stop.
-    """
-    q1 = _file_sink(parsed_messages(feed).drop("event_time"), f"{root}/messages", f"{root}/_checkpoints/messages",
-                    ["publish_date"], every)
-    q2 = _file_sink(quarantined_messages(feed), f"{root}/quarantine", f"{root}/_checkpoints/quarantine",
-                    ["publish_date"], every)
-    return _finish([q1, q2], every)
+    rows = with_reason(batch)
+    good = fresh(rows.where("reason IS NULL").drop("reason"), "messages")
+    _append(parse_fields(good, keep=("publish_date",)).withColumn("payload_key", F.sha2("payload", 256))
+            .drop("payload"), root, "messages", batch_id)
+    bad = fresh(rows.where("reason IS NOT NULL"), "quarantine")
+    _append(bad.select(*copy, "reason", "payload", "publish_date"), root, "quarantine", batch_id)
+    return dates
 
 
 # resent trips -------------------------------------------------------------
 
 
-def _keep_first_sends(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per bucket of payloads: drop a message published within the span after
-    an earlier message with the same payload.
+def _sends_before(rows: DataFrame) -> DataFrame:
+    """Add ``resent``, whether the payload was sent shortly before, and
+    ``was_resent``, the same by ``stored`` rows alone.
 
-    The state holds, for each payload hash of the bucket, the latest
-    (publish time, message id) seen, and keeps only payloads whose latest
-    send is still within the span of the watermark.
+    Rows meet only those of their own and the previous span of time, so a
+    payload that is sent all the time fills no single group.
     """
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    rows = rows.reset_index(drop=True)
-    incoming = pd.DataFrame({
-        "h": rows["payload_key"].to_numpy(),
-        "t": rows["publish_time"].astype("datetime64[us]").astype("int64").to_numpy(),
-        "id": rows["message_id"].astype("int64").to_numpy(),
-        "row": np.arange(len(rows)),
-    })
-    if state.exists:
-        hashes, times, ids = state.get
-        known = pd.DataFrame({"h": list(hashes), "t": list(times), "id": list(ids), "row": -1})
-        incoming = pd.concat([known, incoming], ignore_index=True)
-    ordered = incoming.sort_values(["h", "t", "id"], kind="mergesort")
-    prev = ordered.groupby("h", sort=False)["t"].shift(1)
-    span = RESEND_SPAN_SECONDS * 1_000_000
-    keep = (ordered["row"] >= 0) & (prev.isna() | (ordered["t"] - prev > span))
-    latest = ordered.groupby("h", sort=False).tail(1)
-    horizon = state.getCurrentWatermarkMs() * 1000 - span
-    latest = latest[latest["t"] > horizon]
-    state.update((latest["h"].tolist(), latest["t"].astype("int64").tolist(),
-                  latest["id"].astype("int64").tolist()))
-    kept_rows = ordered.loc[keep, "row"].to_numpy()
-    if len(kept_rows):
-        yield rows.iloc[np.sort(kept_rows)][PARSED_COLUMNS + ["payload"]]
-
-
-# Payload hashes are spread over this many keyed state groups.
-RESEND_BUCKETS = 256
-
-
-def first_sends(parsed: DataFrame, buckets: int = RESEND_BUCKETS) -> DataFrame:
-    """Parsed messages without trips resent under a new id within the span."""
-    schema = parsed.select(*PARSED_COLUMNS, "payload").schema
-    keyed = parsed.withColumn("payload_key", F.sha2(F.col("payload"), 256)).withColumn(
-        "bucket", F.pmod(F.xxhash64("payload_key"), F.lit(buckets)))
-    return keyed.groupBy("bucket").applyInPandasWithState(
-        _keep_first_sends, schema, "hashes array<string>, times array<bigint>, ids array<bigint>",
-        "append", GroupStateTimeout.NoTimeout,
+    span = F.expr(f"INTERVAL {RESEND_SPAN_SECONDS} SECONDS")
+    slots = F.array(F.col("slot"), F.col("slot") + 1)
+    order = Window.partitionBy("payload_key", "in_slot").orderBy("publish_time", "message_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.col("publish_time") - span
+    last = F.lag("publish_time").over(order)
+    last_stored = F.last(F.when(F.col("stored"), F.col("publish_time")), ignorenulls=True).over(earlier)
+    return (
+        rows.select("*", F.posexplode(slots).alias("later", "in_slot"))
+        .withColumn("resent", F.coalesce(last >= recent, F.lit(False)))
+        .withColumn("was_resent", F.coalesce(last_stored >= recent, F.lit(False)))
+        .where("later = 0").drop("later", "in_slot")
     )
 
 
-def run_dedupe(feed: DataFrame, root: str, every: str | None = None) -> list:
-    out = first_sends(parsed_messages(feed)).withColumn("publish_date", F.to_date("publish_time"))
-    q = _file_sink(out, f"{root}/first_sends", f"{root}/_checkpoints/first_sends", ["publish_date"], every)
-    return _finish([q], every)
+def _store_sends(spark: SparkSession, root: str, batch_id: int, dates: Collection[dt.date | None]) -> None:
+    """Log the batch's first sends, and withdraw stored ones that it proves to be resent.
+
+    Only stored messages with a payload of the batch, published within
+    about two spans of it, take part.
+    """
+    slot = F.floor(F.unix_seconds(F.col("publish_time").cast("timestamp")) / RESEND_SPAN_SECONDS)
+    near = {d + dt.timedelta(days=n) for d in dates if d is not None for n in (-1, 0, 1)}
+    log = read_log(spark, root, "messages", near).withColumn("slot", slot)
+    new = log.where(F.col("batch_id") == batch_id)
+    around = new.select("payload_key", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+    stored = log.where(F.col("batch_id") < batch_id).select(
+        "message_id", "publish_time", "pickup_at", "payload_key", "slot").join(
+        around, ["payload_key", "slot"], "left_semi")
+    marked = _sends_before(new.withColumn("stored", F.lit(False)).unionByName(
+        stored.withColumn("stored", F.lit(True)), allowMissingColumns=True))
+    changed = marked.where("(NOT stored AND NOT resent) OR (stored AND resent AND NOT was_resent)")
+    _append(changed.select(*PARSED_COLUMNS, (~F.col("stored")).alias("counts"),
+                           F.to_date("pickup_at").alias("pickup_date")), root, "sends", batch_id)
+
+
+def _without_withdrawn(rows: DataFrame, root: str, dates: Collection[dt.date | None] | None) -> DataFrame:
+    withdrawn = read_log(rows.sparkSession, root, "sends", dates).where("NOT counts")
+    return rows.join(withdrawn.select("message_id", "publish_time"), ["message_id", "publish_time"], "left_anti")
+
+
+def first_sends(spark: SparkSession, root: str, dates: Collection[dt.date | None] | None = None) -> DataFrame:
+    """Stored messages without trips resent under a new id within the span.
+
+    ``dates`` limits them to these pickup dates.
+    """
+    return _without_withdrawn(read_log(spark, root, "sends", dates).where("counts"), root, dates).select(
+        *PARSED_COLUMNS)
 
 
-# fact append --------------------------------------------------------------
+# fact ---------------------------------------------------------------------
 
 
-def streamed_fact(trips: DataFrame) -> DataFrame:
-    """Valid streamed trips in the batch fact's layout."""
+def streamed_fact(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid streamed trips in the batch fact's layout, with the columns ``keep`` besides."""
     valid = trips.filter(trip_valid(trips))
     parts = [F.col("vendor_id"), timestamp_text(F.col("pickup_at")), F.col("pu_location_id"),
              F.col("do_location_id")]
     return valid.select(
+        *keep,
         surrogate_key(F.col("pickup_at"), parts, sep="").alias("trip_id"),
         hour_key("pickup_at").alias("pickup_datetime_id"),
         hour_key("dropoff_at").alias("dropoff_datetime_id"),
@@ -209,109 +209,103 @@ def streamed_fact(trips: DataFrame) -> DataFrame:
         "passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount",
         F.to_date("pickup_at").alias("pickup_date"),
         duration_minutes("pickup_at", "dropoff_at").alias("trip_duration_minutes"),
-    ).select(*FACT_COLUMNS)
-
-
-def run_fact_append(feed: DataFrame, root: str, every: str | None = None) -> list:
-    out = streamed_fact(first_sends(parsed_messages(feed)))
-    q = _file_sink(out, f"{root}/fact_trips", f"{root}/_checkpoints/fact_trips", ["pickup_date"], every)
-    return _finish([q], every)
-
-
-# upserted tables ----------------------------------------------------------
-
-
-def _upsert_batch(log_root: str, table_root: str, key: str,
-                  partial: Callable[[DataFrame], DataFrame],
-                  final: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function: log the batch's partial aggregates, then
-    recompute the touched keys from the log and overwrite them in the table.
-
-    The log holds one row per batch and output key, so recomputing a key
-    reads one row per batch that touched it, not its trips.  A replayed
-    batch overwrites its own log folder, so it is never counted twice.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parts = partial(batch).withColumn("batch_id", F.lit(batch_id)).persist()
-        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(key, "batch_id").parquet(log_root))
-        # Touched keys are dates: bounded by the calendar, not by the data.
-        touched = [r[0] for r in parts.select(key).distinct().collect()]
-        parts.unpersist()
-        if not touched:
-            return
-        log = spark.read.parquet(log_root).filter(F.col(key).isin(touched))
-        (final(log).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(key).parquet(table_root))
-
-    return apply
+    ).select(*keep, *FACT_COLUMNS)
 
 
-def daily_partials(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"),
-        F.sum("fare_amount").alias("fare_sum"), F.count("fare_amount").alias("fare_n"))
+def streamed_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored streamed fact, without withdrawn trips."""
+    return _without_withdrawn(read_log(spark, root, "fact_trips"), root, None).select(*FACT_COLUMNS)
 
 
-def daily_revenue(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("pickup_date").agg(
-        F.sum("n").cast("bigint").alias("trips"),
-        F.sum("revenue").alias("total_revenue"),
-        (F.sum("fare_sum") / F.sum("fare_n")).alias("avg_fare"),
-    )
+# tables by pickup date ----------------------------------------------------
 
 
-def run_daily_upsert(feed: DataFrame, root: str, every: str | None = None) -> list:
-    trips = first_sends(parsed_messages(feed))
-    valid = trips.filter(trip_valid(trips)).select(
-        F.to_date("pickup_at").alias("pickup_date"), "total_amount", "fare_amount")
-    apply = _upsert_batch(f"{root}/daily_log", f"{root}/daily_revenue", "pickup_date",
-                          daily_partials, daily_revenue)
-    w = valid.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoints/daily_revenue")
-    return _finish([_trigger(w, every).start()], every)
+def daily_revenue(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare of valid trips per pickup date."""
+    return trips.filter(trip_valid(trips)).groupBy(F.to_date("pickup_at").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"),
+        F.avg("fare_amount").alias("avg_fare"))
 
 
 WINDOW_MINUTES = 15
 LATE_AFTER_WINDOW = "1 hour"
 
 
-def zone_windows(trips: DataFrame) -> DataFrame:
-    """Trips with their 15-minute pickup window, if published in time for it."""
+def _in_windows(trips: DataFrame) -> DataFrame:
+    """Trips with a pickup time and zone, their 15-minute pickup window, and whether they came too late for it."""
     w = F.window(F.col("pickup_at").cast("timestamp"), f"{WINDOW_MINUTES} minutes")
-    on_time = F.col("publish_time") <= F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER_WINDOW}")
     return (
         trips.filter(F.col("pickup_at").isNotNull() & F.col("pu_location_id").isNotNull())
         .withColumn("w", w)
         .withColumn("window_start", F.col("w.start").cast("timestamp_ntz"))
         .withColumn("window_end", F.col("w.end").cast("timestamp_ntz"))
-        .filter(on_time)
-        .select("window_start", "window_end", "pu_location_id", "total_amount",
-                F.to_date("window_start").alias("window_date"))
+        .withColumn("late", F.col("publish_time") > F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER_WINDOW}"))
     )
 
 
-_WINDOW_KEY = ["window_date", "window_start", "window_end", "pu_location_id"]
+def zone_windows(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per window and pickup zone; late trips don't count.
+
+    Revenue is null where every trip's total is null.
+    """
+    return _in_windows(trips).where("NOT late").groupBy("window_start", "window_end", "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+    ).withColumn("window_date", F.to_date("window_start"))
+
 
+def late_windows(trips: DataFrame) -> DataFrame:
+    """Per window and pickup zone, the late trips that ``zone_windows`` leaves
+    out and the greatest delay among them: the allowance that would keep them all."""
+    delay = _seconds_between("window_end", "publish_time")
+    return _in_windows(trips).where("late").groupBy("window_start", "window_end", "pu_location_id").agg(
+        F.count(F.lit(1)).alias("late_trips"), F.max(delay).alias("max_delay_seconds"))
 
-def window_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_WINDOW_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue"))
 
+# Tables computed anew for touched pickup dates: their partition column and rows.
+BY_DATE: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "daily_revenue": ("pickup_date", daily_revenue),
+    "zone_windows": ("window_date", zone_windows),
+}
 
-def window_counts(partials: DataFrame) -> DataFrame:
-    """Merged counts; revenue stays null when every trip's total was null."""
-    return partials.groupBy(*_WINDOW_KEY).agg(
-        F.sum("n").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue"))
 
+# the stream ---------------------------------------------------------------
 
-def run_zone_windows(feed: DataFrame, root: str, every: str | None = None) -> list:
-    rows = zone_windows(first_sends(parsed_messages(feed)))
-    apply = _upsert_batch(f"{root}/window_log", f"{root}/zone_windows", "window_date",
-                          window_partials, window_counts)
-    w = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoints/zone_windows")
-    return _finish([_trigger(w, every).start()], every)
+
+def run_feed(feed: DataFrame, root: str, tables: Collection[str] = ("sends", "fact_trips", *BY_DATE),
+             every: str | None = None):
+    """Keep the feed's tables under ``root`` current; return the streaming query.
+
+    ``messages`` and ``quarantine`` are always stored; ``tables`` names the
+    others wanted, of which all but ``sends`` need it.  With ``every`` (such as
+    "1 minute") the query keeps running; without it, it takes what is
+    available and stops.  Run one query a ``root``, always with the same tables.
+    """
+    if tables and "sends" not in tables:
+        raise ValueError("the other tables are built from sends")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dates = _store_messages(batch, root, batch_id)
+        if not tables:
+            return
+        _store_sends(spark, root, batch_id, dates)
+        changed = read_log(spark, root, "sends").where(F.col("batch_id") == batch_id)
+        if "fact_trips" in tables:
+            _append(streamed_fact(changed.where("counts"), keep=["message_id", "publish_time"]),
+                    root, "fact_trips", batch_id)
+        by_date = [name for name in BY_DATE if name in tables]
+        touched = _dates(changed, F.col("pickup_date")) - {None} if by_date else set()
+        for name in by_date if touched else []:
+            key, compute = BY_DATE[name]
+            (compute(first_sends(spark, root, touched)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(f"{root}/{name}"))
+
+    writer = feed.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoints/feed")
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 # reports over stored messages ---------------------------------------------
@@ -325,13 +319,14 @@ LAG_CLASSES: list[tuple[str, str]] = [
 ]
 
 
-def _lag_seconds() -> F.Column:
-    return (F.unix_micros(F.col("publish_time").cast("timestamp"))
-            - F.unix_micros(F.col("dropoff_at").cast("timestamp"))) / F.lit(1_000_000.0)
+def _seconds_between(start: str, end: str) -> Column:
+    return (F.unix_micros(F.col(end).cast("timestamp"))
+            - F.unix_micros(F.col(start).cast("timestamp"))) / F.lit(1_000_000.0)
 
 
 def late_message_report(parsed: DataFrame) -> DataFrame:
-    lag = parsed.filter(F.col("dropoff_at").isNotNull()).withColumn("lag", _lag_seconds())
+    """Messages per publish date and class of delay since the dropoff."""
+    lag = parsed.filter(F.col("dropoff_at").isNotNull()).withColumn("lag", _seconds_between("dropoff_at", "publish_time"))
     cls = None
     for name, cond in LAG_CLASSES:
         cls = F.when(F.expr(cond), F.lit(name)) if cls is None else cls.when(F.expr(cond), F.lit(name))
@@ -340,10 +335,37 @@ def late_message_report(parsed: DataFrame) -> DataFrame:
 
 
 def publish_lag_stats(parsed: DataFrame) -> DataFrame:
-    lag = parsed.filter(F.col("dropoff_at").isNotNull()).withColumn("lag_seconds", _lag_seconds())
-    return lag.groupBy("producer", F.to_date("publish_time").alias("publish_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_seconds)").alias("p50_lag_seconds"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag_seconds)").alias("p95_lag_seconds"),
-        F.max("lag_seconds").alias("max_lag_seconds"),
-    ).orderBy("producer", "publish_date")
+    """Messages, nearest-rank median and 95th percentile, and greatest delay per producer and publish date.
+
+    Delays are first counted per whole second.  The counts tell which second
+    holds a percentile and its rank there, so only the delays of that second
+    are put in order, never all those of a group.
+    """
+    group = ["producer", "publish_date"]
+    lags = parsed.filter(F.col("dropoff_at").isNotNull()).select(
+        "producer", F.to_date("publish_time").alias("publish_date"),
+        _seconds_between("dropoff_at", "publish_time").alias("lag"),
+    ).withColumn("second", F.floor("lag"))
+    counts = lags.groupBy(*group, "second").agg(F.count(F.lit(1)).alias("n"), F.max("lag").alias("max_lag"))
+    whole = Window.partitionBy(*group)
+    upto = whole.orderBy("second")
+    ranked = (
+        counts.withColumn("messages", F.sum("n").over(whole))
+        .withColumn("max_lag_seconds", F.max("max_lag").over(whole))
+        .withColumn("before", F.sum("n").over(upto) - F.col("n"))
+        .withColumn("p", F.explode(F.array(F.lit(50), F.lit(95))))
+        # Nearest rank in whole numbers: ceil(messages * p / 100).
+        .withColumn("rank", F.expr("(messages * p + 99) div 100 - before"))
+        .where("rank BETWEEN 1 AND n")
+    )
+    same = [ranked[c].eqNullSafe(lags[c]) for c in [*group, "second"]]
+    values = lags.join(ranked, same).select(
+        *[ranked[c] for c in group], "messages", "max_lag_seconds", "p", "rank", "lag")
+    at = Window.partitionBy(*group, "p").orderBy("lag")
+    picked = values.withColumn("at", F.row_number().over(at)).where("at = rank")
+    return picked.groupBy(*group).agg(
+        F.first("messages").alias("messages"),
+        F.max(F.when(F.col("p") == 50, F.col("lag"))).alias("p50_lag_seconds"),
+        F.max(F.when(F.col("p") == 95, F.col("lag"))).alias("p95_lag_seconds"),
+        F.first("max_lag_seconds").alias("max_lag_seconds"),
+    ).orderBy(*group)

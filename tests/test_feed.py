@@ -18,7 +18,7 @@ import pytest
 
 from farelane.plans import feed as jobs
 from farelane.streaming import feed
-from farelane.streaming.messages import PARSED_COLUMNS, PAYLOAD_FIELDS
+from farelane.streaming.messages import MESSAGE_SCHEMA, PARSED_COLUMNS, PAYLOAD_FIELDS
 from tests.compare import assert_same_rows
 
 
@@ -185,65 +185,81 @@ def _split_feed(sf_dir, folder, parts):
     return paths
 
 
-def test_batches_and_restart_do_not_change_results(spark, sf_dir, tmp_path):
-    whole = sorted(jobs.stream_daily_revenue_upsert(spark, sf_dir).collect())
-    whole_ids = sorted(r[0] for r in jobs.stream_dedupe_resent_trips(spark, sf_dir).collect())
-    staging = tmp_path / "all"
-    staging.mkdir()
-    parts = _split_feed(sf_dir, str(staging), 6)
+def _tables(spark, root):
+    return {
+        "messages": feed.read_log(spark, root, "messages").select(*PARSED_COLUMNS).collect(),
+        "quarantine": feed.read_log(spark, root, "quarantine").select(
+            "message_id", "publish_time", "reason", "payload").collect(),
+        "first sends": feed.first_sends(spark, root).collect(),
+        "fact": feed.streamed_fact_rows(spark, root).collect(),
+        "daily": spark.read.parquet(f"{root}/daily_revenue").select(
+            "pickup_date", "trips", "total_revenue", "avg_fare").collect(),
+        "windows": spark.read.parquet(f"{root}/zone_windows").select(
+            "window_start", "window_end", "pu_location_id", "trips", "revenue").collect(),
+    }
+
+
+@pytest.fixture(scope="module")
+def whole_feed(spark, sf_dir, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("whole"))
+    path = feed.stream_path_for_file(os.path.join(sf_dir, "trip_messages.parquet"))
+    feed.run_feed(feed.feed_stream(spark, path), root)
+    return _tables(spark, root)
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [2, 0, 4, 1, 3]])
+def test_batches_order_and_restart_do_not_change_results(spark, sf_dir, tmp_path, whole_feed, order):
+    parts = _split_feed(sf_dir, str(tmp_path), 5)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     root = str(tmp_path / "out")
-    clock = [1_700_000_000]
-
-    def deliver(path):
-        # Files land in arrival order, each a second after the last.
-        target = shutil.copy(path, inbox)
-        clock[0] += 1
-        os.utime(target, (clock[0], clock[0]))
-
-    for p in parts[:3]:
-        deliver(p)
-
-    def stream():
-        return feed.feed_stream(spark, str(inbox), max_files_per_trigger=1)
-
-    feed.run_daily_upsert(stream(), root)
-    feed.run_dedupe(stream(), root)
-    for p in parts[3:]:
-        deliver(p)
-    feed.run_daily_upsert(stream(), root)
-    feed.run_dedupe(stream(), root)
-    feed.run_daily_upsert(stream(), root)
-    daily = sorted(spark.read.parquet(f"{root}/daily_revenue").select(
-        "pickup_date", "trips", "total_revenue", "avg_fare").collect())
-    assert_same_rows(daily, whole, "daily after restart")
-    ids = sorted(r[0] for r in spark.read.parquet(f"{root}/first_sends").select("message_id").collect())
-    assert ids == whole_ids
-
-
-def test_workers_need_no_installed_library(tmp_path, small_dir):
-    """A job with Python-side state runs when only the calling process can import the library."""
-    import subprocess
-    import sys
-    import textwrap
-
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    script = tmp_path / "run.py"
-    script.write_text(textwrap.dedent(f"""
-        import sys
-        sys.path.insert(0, {repo!r})
-        from pyspark.sql import SparkSession
-        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
-                 .config("spark.sql.shuffle.partitions", "2").getOrCreate())
-        spark.sparkContext.setCheckpointDir({str(tmp_path / "ck")!r})
-        from farelane.plans import feed
-        print("ROWS", feed.stream_dedupe_resent_trips(spark, {small_dir!r}).count())
-    """))
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
-                         capture_output=True, text=True, timeout=600)
-    assert "ROWS" in out.stdout, out.stderr[-2000:]
+
+    def run():
+        feed.run_feed(feed.feed_stream(spark, str(inbox), max_files_per_trigger=1), root)
+
+    for at, part in enumerate(order):
+        # Files are read in the order of their times, a second apart.
+        target = shutil.copy(parts[part], inbox)
+        os.utime(target, (1_700_000_000 + at,) * 2)
+        if at == 2:
+            run()
+    run()
+    run()
+    for name, rows in _tables(spark, root).items():
+        assert_same_rows(rows, whole_feed[name], name)
+
+
+def test_late_first_send_replaces_later_ones(spark, tmp_path):
+    """Made-up messages, one a batch: sends of one trip, the first of them arriving last."""
+    trip = json.dumps({"vendor_id": 1, "pickup_at": "2023-03-01T23:40:00", "dropoff_at": "2023-03-01T23:50:00",
+                       "pu_location_id": 7, "do_location_id": 8, "trip_distance": 1.5, "fare_amount": 9.0,
+                       "total_amount": 11.0})
+    day = dt.datetime(2023, 3, 1)
+    sent = [(3, day + dt.timedelta(hours=24, minutes=4)), (2, day + dt.timedelta(hours=23, minutes=56)),
+            (4, day + dt.timedelta(hours=24, minutes=15)), (3, day + dt.timedelta(hours=24, minutes=4)),
+            (1, day + dt.timedelta(hours=23, minutes=51)), (9, day + dt.timedelta(days=9))]
+    inbox = tmp_path / "inbox"
+    root = str(tmp_path / "out")
+    kept = []
+    for number, publish_time in sent:
+        spark.createDataFrame([(number, publish_time, ("gateway", "1"), trip)], MESSAGE_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(str(inbox))
+        feed.run_feed(feed.feed_stream(spark, str(inbox)), root)
+        kept.append(sorted(r.message_id for r in feed.first_sends(spark, root).collect()))
+    assert kept == [[3], [2], [2, 4], [2, 4], [1, 4], [1, 4, 9]]
+    daily = spark.read.parquet(f"{root}/daily_revenue").collect()
+    assert [(r.trips, r.total_revenue, r.avg_fare) for r in daily] == [(3, 33.0, 9.0)]
+    assert feed.streamed_fact_rows(spark, root).count() == 3
+
+
+def test_late_report_holds_what_windows_leave_out(spark, sf_dir, messages):
+    late = jobs.stream_zone_window_late_report(spark, sf_dir).collect()
+    counted = jobs.stream_zone_window_counts(spark, sf_dir).agg({"trips": "sum"}).first()[0]
+    at = 4 + [n for n, _ in PAYLOAD_FIELDS].index("pickup_at")
+    zone = 4 + [n for n, _ in PAYLOAD_FIELDS].index("pu_location_id")
+    trips = [r for r in first_send_rows(messages) if r[at] is not None and r[zone] is not None]
+    assert late and sum(r.late_trips for r in late) + counted == len(trips)
+    assert all(r.max_delay_seconds > 3600 for r in late)
 
 
 def test_continuous_ingest_picks_up_new_files(spark, sf_dir, tmp_path):
@@ -252,17 +268,14 @@ def test_continuous_ingest_picks_up_new_files(spark, sf_dir, tmp_path):
     parts = _split_feed(sf_dir, str(tmp_path), 2)
     shutil.copy(parts[0], inbox)
     root = str(tmp_path / "out")
-    queries = feed.run_ingest(feed.feed_stream(spark, str(inbox)), root, every="1 second")
+    query = feed.run_feed(feed.feed_stream(spark, str(inbox)), root, tables=(), every="1 second")
     try:
-        for q in queries:
-            q.processAllAvailable()
-        first = spark.read.parquet(f"{root}/messages").count()
+        query.processAllAvailable()
+        first = feed.read_log(spark, root, "messages").count()
         shutil.copy(parts[1], inbox)
-        for q in queries:
-            q.processAllAvailable()
-        total = spark.read.parquet(f"{root}/messages").count()
+        query.processAllAvailable()
+        total = feed.read_log(spark, root, "messages").count()
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
     assert 0 < first < total
-    assert total == spark.read.parquet(f"{root}/messages").select("message_id").distinct().count()
+    assert total == feed.read_log(spark, root, "messages").select("message_id").distinct().count()
