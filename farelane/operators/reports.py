@@ -425,6 +425,31 @@ def fare_outliers_by_route(fact: DataFrame, min_trips: int = 20, factor: float =
     )
 
 
+def zone_pair_duration_outliers(fact: DataFrame, min_trips: int = 20, factor: int = 5) -> DataFrame:
+    """Fact trips that took over ``factor`` times their route's median duration,
+    such as those of a meter left running."""
+    route = ["pickup_location_id", "dropoff_location_id"]
+    routed = fact.filter(F.col(route[0]).isNotNull() & F.col(route[1]).isNotNull())
+    usual = routed.groupBy(*route).agg(
+        _nearest_rank("trip_duration_minutes", 0.5).cast("bigint").alias("route_median_minutes"),
+        _count().alias("route_trips"),
+    ).filter((F.col("route_trips") >= min_trips) & (F.col("route_median_minutes") > 0))
+    return routed.join(usual, route).filter(
+        F.col("trip_duration_minutes") > factor * F.col("route_median_minutes")).select(
+        "trip_id", *route, "pickup_datetime_id", "trip_duration_minutes", "route_median_minutes", "route_trips")
+
+
+def payment_type_mix_by_hour(valid: DataFrame) -> DataFrame:
+    """Shares of trips paid by card, in cash and otherwise per hour of pickup."""
+    kind = F.coalesce("payment_type", F.lit(0))
+    return valid.groupBy(F.hour(PICKUP).cast("bigint").alias("hour")).agg(
+        _count().alias("trip_count"),
+        (F.count_if(kind == 1) / _count()).alias("card_share"),
+        (F.count_if(kind == 2) / _count()).alias("cash_share"),
+        (F.count_if(~kind.isin(1, 2)) / _count()).alias("other_share"),
+    ).orderBy("hour")
+
+
 # estimates and samples --------------------------------------------------
 
 
@@ -462,14 +487,14 @@ def approx_top_routes(fact: DataFrame, k: int = 20) -> DataFrame:
     ).orderBy(F.desc("approx_trips"), "pickup_location_id", "dropoff_location_id").limit(k)
 
 
-def stratified_day_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each fact row kept independently with probability ``fraction``.
+def stratified_day_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Each row kept independently with probability ``fraction``, whatever its date.
 
-    Independent Bernoulli draws keep the fraction within every pickup date.
-    The draw is seeded per input partition, so the same input files and
-    seed give the same rows.
+    The draw hashes ``row_position``, the row's place in its input file, so the
+    same files and seed give the same rows however Spark splits the files.
     """
-    return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("row_position", F.lit(seed)), F.lit(1_000_000))
+    return rows.filter(draw < round(fraction * 1_000_000)).drop("row_position")
 
 
 # airports and vendors ---------------------------------------------------

@@ -362,6 +362,23 @@ SELECT trip_id, pickup_location_id, dropoff_location_id, pickup_datetime_id, far
 FROM routed JOIN stats USING (pickup_location_id, dropoff_location_id)
 WHERE route_trips >= 20 AND route_median_fare > 0 AND fare_amount > 5 * route_median_fare"""
 
+DURATION_OUTLIERS_BY_ROUTE_SQL = _with(*_BASE) + """, routed AS (
+  SELECT * FROM fact WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+), usual AS (
+  SELECT pickup_location_id, dropoff_location_id, count(*) AS route_trips,
+    quantile_disc(trip_duration_minutes, 0.5) AS route_median_minutes FROM routed GROUP BY 1, 2
+)
+SELECT trip_id, pickup_location_id, dropoff_location_id, pickup_datetime_id, trip_duration_minutes,
+  route_median_minutes, route_trips
+FROM routed JOIN usual USING (pickup_location_id, dropoff_location_id)
+WHERE route_trips >= 20 AND route_median_minutes > 0 AND trip_duration_minutes > 5 * route_median_minutes"""
+
+PAYMENT_MIX_BY_HOUR_SQL = _with(*_BASE) + """SELECT hour(tpep_pickup_datetime) AS hour, count(*) AS trip_count,
+  avg(CASE WHEN payment_type = 1 THEN 1 ELSE 0 END) AS card_share,
+  avg(CASE WHEN payment_type = 2 THEN 1 ELSE 0 END) AS cash_share,
+  avg(CASE WHEN payment_type IN (1, 2) THEN 0 ELSE 1 END) AS other_share
+FROM valid GROUP BY 1 ORDER BY 1"""
+
 TOP_ROUTES_SQL = _with(*_BASE) + """SELECT pickup_location_id, dropoff_location_id, count(*) AS approx_trips
 FROM fact WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
 GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 20"""

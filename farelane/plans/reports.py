@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.functions.predicates import fact_valid
+from farelane.functions.predicates import fact_valid, non_negative
 from farelane.operators import demand, graph, quality, reports
 from farelane.operators import marts
 from farelane.operators.marts import mart_daily_trips, mart_hourly_trips, mart_location_trips
+from farelane.operators.star import fact_trips
 from farelane.plans.inputs import (
     datetime_rows,
     fact_rows,
@@ -23,9 +24,9 @@ from farelane.plans.inputs import (
     trip_codes,
     zone_rows,
 )
-from farelane.schema import DECLARED_COLUMNS, DECLARED_NAMES, SOURCE_MONTH
+from farelane.schema import DECLARED_COLUMNS, DECLARED_NAMES, DEFAULT_MONTHS, SOURCE_MONTH
 from farelane.session import prepare, shared_dir
-from farelane.sources.files import TripInputs, stored_layout
+from farelane.sources.files import TripInputs, conform_trip_files, stored_layout
 
 
 def _in(data_dir: str) -> TripInputs:
@@ -185,7 +186,18 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_day_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stratified_day_sample(_fact(spark, data_dir))
+    """One percent of the fact's trips of each pickup date."""
+    prepare(spark)
+    raw = conform_trip_files(spark, list(_in(data_dir).trip_files), DEFAULT_MONTHS, position=True)
+    return fact_trips(reports.stratified_day_sample(raw.filter(non_negative("fare_amount"))))
+
+
+def zone_pair_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_pair_duration_outliers(_fact(spark, data_dir))
+
+
+def payment_type_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_type_mix_by_hour(_valid(spark, data_dir))
 
 
 # audits -----------------------------------------------------------------

@@ -104,12 +104,14 @@ def _conform_column(c: Column, stored: T.DataType, declared: T.DataType, path: s
     )
 
 
-def conform_file(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+def conform_file(spark: SparkSession, path: str, months: Sequence[str] | None = None,
+                 position: bool = False) -> DataFrame:
     """One file as the 18 declared columns plus ``source_month``.
 
     Stored names match declared names ignoring case; a missing declared
     column is null; undeclared columns are dropped.  ``months`` keeps only
-    rows of those source months (pushed down to the scan).
+    rows of those source months (pushed down to the scan).  ``position`` adds
+    ``row_position``, a hash of each row's place in its file.
     """
     raw = _read(spark, path)
     stored = {f.name.lower(): f for f in raw.schema.fields}
@@ -129,17 +131,18 @@ def conform_file(spark: SparkSession, path: str, months: Sequence[str] | None =
     df = raw
     if months is not None and month_field is not None:
         df = df.filter(F.col(f"`{month_field.name}`").isin(list(months)))
-    out = df.select(*cols, month.alias(SOURCE_MONTH))
+    place = [F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("row_position")] if position else []
+    out = df.select(*cols, month.alias(SOURCE_MONTH), *place)
     if months is not None and month_field is None:
         out = out.filter(F.col(SOURCE_MONTH).isin(list(months)))
     return out
 
 
 def conform_trip_files(
-    spark: SparkSession, paths: Sequence[str], months: Sequence[str] | None = None
+    spark: SparkSession, paths: Sequence[str], months: Sequence[str] | None = None, position: bool = False
 ) -> DataFrame:
     """All files as one conformed table (a union; repeats kept)."""
-    frames = [conform_file(spark, p, months) for p in paths]
+    frames = [conform_file(spark, p, months, position) for p in paths]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

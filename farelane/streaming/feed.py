@@ -358,9 +358,9 @@ def publish_lag_stats(parsed: DataFrame) -> DataFrame:
         .withColumn("rank", F.expr("(messages * p + 99) div 100 - before"))
         .where("rank BETWEEN 1 AND n")
     )
-    same = [ranked[c].eqNullSafe(lags[c]) for c in [*group, "second"]]
-    values = lags.join(ranked, same).select(
-        *[ranked[c] for c in group], "messages", "max_lag_seconds", "p", "rank", "lag")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*group, "second"]]
+    values = lags.alias("l").join(ranked.alias("r"), same).select(
+        *[f"r.{c}" for c in group], "messages", "max_lag_seconds", "p", "rank", "lag")
     at = Window.partitionBy(*group, "p").orderBy("lag")
     picked = values.withColumn("at", F.row_number().over(at)).where("at = rank")
     return picked.groupBy(*group).agg(

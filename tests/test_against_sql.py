@@ -51,6 +51,8 @@ CASES = [
     (reports.month_over_month_zone_growth, sql.MONTH_OVER_MONTH_ZONE_GROWTH_SQL),
     (reports.duration_percentiles_by_zone, sql.DURATION_PERCENTILES_BY_ZONE_SQL),
     (reports.fare_outliers_by_route, sql.FARE_OUTLIERS_BY_ROUTE_SQL),
+    (reports.zone_pair_duration_outliers, sql.DURATION_OUTLIERS_BY_ROUTE_SQL),
+    (reports.payment_type_mix_by_hour, sql.PAYMENT_MIX_BY_HOUR_SQL),
     (reports.approx_top_routes, sql.TOP_ROUTES_SQL),
     (reports.invalid_trip_reasons, sql.INVALID_TRIP_REASONS_SQL),
     (reports.value_range_violations, sql.VALUE_RANGE_VIOLATIONS_SQL),

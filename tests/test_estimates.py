@@ -66,7 +66,12 @@ def test_approx_top_routes(spark, sf_dir, fact_list):
 def test_stratified_sample_bounds_and_repeatability(spark, sf_dir, fact_list):
     per_date = Counter(r["pickup_date"] for r in fact_list)
     first = reports.stratified_day_sample(spark, sf_dir).collect()
-    second = reports.stratified_day_sample(spark, sf_dir).collect()
+    # The draw doesn't depend on how the files are split into tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        second = reports.stratified_day_sample(spark, sf_dir).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert Counter(tuple(r) for r in first) == Counter(tuple(r) for r in second)
     kept = Counter(r["pickup_date"] for r in first)
     for d, n in per_date.items():
