@@ -173,21 +173,25 @@ def _components(rows: DataFrame, words: int, percent: int) -> DataFrame:
                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b")
                 .where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b"))
 
-    may_link = _may_link(percent / 100) & (F.col("x.component") != F.col("y.component"))
+    may_link = (F.col("x.component") != F.col("y.component")) & _may_link(percent / 100)
     now, edges, groups = members.withColumn("component", F.col("node")), None, None
     for turn in range(CENTRE_ROUNDS + 1):
-        centre = F.min_by(F.struct("node", "n", "bits", "component"), F.xxhash64(F.lit(turn), "node"))
-        split = (now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                        centre.alias("y")).where("least <> most"))
         if turn < CENTRE_ROUNDS:
+            centre = F.min_by(F.struct("node", "n", "bits", "component"), F.xxhash64(F.lit(turn), "node"))
+            split = (now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                            centre.alias("y")).where("least <> most"))
             pairs = now.alias("x").join(split, "key").where(may_link)
         else:
-            rest = now.join(split.select("key"), "key", "left_semi").join(nodes.select("node", "keys"), "node")
+            # One side of a missing link is outside the band's largest component.
+            largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+            split = (now.groupBy("key", "component").count()
+                     .groupBy("key").agg(largest, F.count("component").alias("parts")).where("parts > 1"))
+            rest = now.join(split, "key").join(nodes.select("node", "keys"), "node")
+            once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
             # A pair that shares several bands is made in the first of them.
             first = F.element_at(F.array_intersect("x.keys", "y.keys"), 1) == F.col("x.key")
-            pairs = rest.alias("x").join(
-                rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                & may_link & first)
+            pairs = rest.alias("x").join(rest.where("component <> largest").alias("y"),
+                                         (F.col("x.key") == F.col("y.key")) & once & may_link & first)
         found = scratch.store(linked(
             pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
         edges = found if edges is None else edges.unionByName(found)
