@@ -28,6 +28,8 @@ FURNITURE_NAMES = frozenset(
     " nav navbar navigation newsletter notice notices notification popup promo promoted promotion related"
     " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Blocks that are judged as a whole, not part by part.
+LISTS = frozenset(("dl", "ol", "table", "ul"))
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -38,12 +40,13 @@ SCOPES = frozenset("ul ol dl table body html article section div td th".split())
 class Node:
     """An element, with what the density of its subtree is computed from."""
 
-    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "blocks", "density",
+                 "sum")
 
     def __init__(self, tag: str, parent: Node | None, out: bool) -> None:
         self.tag, self.parent, self.out = tag, parent, out
         self.children: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.blocks = 0
         self.density = self.sum = 0.0
 
 
@@ -119,6 +122,7 @@ def measure(nodes: list[Node]) -> None:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.blocks += node.blocks + (node.tag in BLOCKS)
     page = nodes[0]
     ratio = page.link_chars / max(1, page.chars)
     for node in nodes:
@@ -132,14 +136,21 @@ def measure(nodes: list[Node]) -> None:
             node.parent.sum += node.density
 
 
+def only_links(node: Node) -> bool:
+    """Whether a block's text is mostly links; a block that holds others is left
+    to be judged by them, unless it is a list."""
+    return (node.tag in BLOCKS and node.tag not in HEADINGS and (node.tag in LISTS or not node.blocks)
+            and 2 * node.link_chars > node.chars)
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one on a line; empty if there is none.
 
     Of all elements, the one whose children have the greatest sum of densities
     is the article's core.  If an ``article`` or ``main`` element holds it, that
-    is the article.  If not, the core's surroundings count too where they are as
-    dense as the thinnest element on the way from the page's body to the core,
-    and headings do.
+    is the article.  If not, the article may go on anywhere around the core, in
+    paragraphs and sections of any length: all of the page counts but its
+    furniture and, outside the core, blocks that are mostly links.
     """
     if not html:
         return ""
@@ -152,7 +163,12 @@ def main_text(html: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     article = next((node for node in path if node.tag in ("article", "main")), None)
-    threshold = min(node.density for node in path)
+    judged: set[Node] = set()
+    if not article:
+        way = set(path)
+        for node in tree.nodes:
+            if node not in way and (node.parent in judged or node.parent in way and node.parent is not core):
+                judged.add(node)
     blocks: list[str] = []
     words: list[str] = []
 
@@ -161,7 +177,6 @@ def main_text(html: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    way = set() if article else set(path[1:])
     stack: list[Node | str | None] = [article or path[-1]]
     while stack:
         item = stack.pop()
@@ -170,9 +185,9 @@ def main_text(html: str | None) -> str:
         elif isinstance(item, str):
             words.append(item)
         elif not item.out:
-            if item.parent in way and item not in way and item is not core:
-                if item.density < threshold and item.tag not in HEADINGS and item.tag in BLOCKS:
-                    continue
+            if item in judged and only_links(item):
+                close()
+                continue
             if item.tag == "br":
                 words.append(" ")
             if item.tag in BLOCKS:

@@ -111,6 +111,14 @@ def test_page_without_furniture():
     assert main_text(PAGE.replace("<div class=content>", "<article>")) == expected
 
 
+def test_thin_parts_of_an_article_stay():
+    long, short = "A long paragraph. " * 22, "A short paragraph. " * 8
+    links = "<div><a href=1>Some other page</a> <a href=2>Yet another page</a></div>"
+    page = (f"<body>{links}<p>It opens.</p><div><section>{f'<p>{long}</p>' * 10}</section>"
+            f"<section>{f'<p>{short}</p>' * 10}</section></div><div><p>It closes.</p>{links}</div></body>")
+    assert main_text(page).split("\n") == ["It opens.", *[long.strip()] * 10, *[short.strip()] * 10, "It closes."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>open <b>tags", "</div></p>", "<nav>only</nav>", "<!-- x", "<" * 500, "<div>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, "u", h, "old") for i, h in enumerate(pages)], "page_id int, url string, html string, text string")
