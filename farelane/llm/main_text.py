@@ -21,12 +21,26 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg"
     " template textarea title".split())
-#: Words in an element's class, id or role that mark it as not part of an article.
+#: Names in an element's class, id or role that mark it as not part of an article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies disclaimer discussion disqus footer masthead menu modal"
     " nav navbar navigation newsletter notice notices notification popup promo promoted promotion related"
     " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that such a name may also have: ``site-footer``, ``related-posts``.
+PLACES = frozenset(
+    "area articles bar block bottom box btn button buttons column container content div global group head header"
+    " icons inner item items left link links list main mobile module outer page panel post posts primary right row"
+    " secondary section side site slot stories story text title top unit wrap wrapper".split())
+#: Parts whose texts can be marked up as articles of their own.
+REMARKS = frozenset("comment comments disqus replies reply respond".split())
+#: Parts that can be longer than a short article.
+INSERTS = REMARKS | frozenset(
+    "ad ads advert advertisement adverts advertising consent cookie cookies".split())
+#: Names that a section's id can also have from its title.
+TITLES = frozenset(
+    "advertising alert alerts consent cookies disclaimer discussion navigation notice notices notification"
+    " promotion related share sharing social".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Blocks that are judged as a whole, not part by part.
 LISTS = frozenset(("dl", "ol", "table", "ul"))
@@ -40,16 +54,35 @@ SCOPES = frozenset("ul ol dl table body html article section div td th".split())
 class Node:
     """An element, with what the density of its subtree is computed from."""
 
-    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "blocks", "density",
-                 "sum")
+    __slots__ = ("tag", "parent", "children", "out", "names", "plain", "chars", "tags", "link_chars", "link_tags", "blocks",
+                 "density", "sum")
 
     def __init__(self, tag: str, parent: Node | None, out: bool) -> None:
         self.tag, self.parent, self.out = tag, parent, out
         self.children: list[Node | str] = []
+        self.names: set[str] = set()
+        self.plain = 0
         self.chars = self.tags = self.link_chars = self.link_tags = self.blocks = 0
         self.density = self.sum = 0.0
 
 
+def furniture_names(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of the names by which an element is furniture.
+
+    A name counts as a whole: ``sidebar`` and ``sidebar-left`` do, but neither
+    ``has-sidebar`` nor ``share-prices``.
+    """
+    found: set[str] = set()
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.split():
+                words = {word.lower() for word in NAME.findall(name)}
+                if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | PLACES:
+                    if not (tag == "section" and key == "id" and len(words) == 1 and words <= TITLES):
+                        found |= words & FURNITURE_NAMES
+    return found
+
+
 class Tree(HTMLParser):
     """Builds the element tree; references come decoded."""
 
@@ -66,12 +99,13 @@ class Tree(HTMLParser):
         if tag in ENDS:
             self.leave(ENDS[tag], SCOPES - ENDS[tag])
         out = self.at.out or tag in FURNITURE or (tag == "header" and not self.inside("article", "main"))
-        if not out and tag not in ("article", "main"):
-            out = any(name.lower() in FURNITURE_NAMES for key, value in attrs
-                      if key in ("class", "id", "role") and value for name in NAME.findall(value))
-        elif not out:
+        if not out and tag in ("article", "main"):
             out = any("comment" in (value or "").lower() for key, value in attrs if key in ("class", "id"))
         node = Node(tag, self.at, out)
+        if attrs and not out and tag not in HEADINGS and tag not in ("article", "main"):
+            names = furniture_names(tag, attrs)
+            if names and not self.inside(*HEADINGS):
+                node.names = names
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -104,6 +138,45 @@ class Tree(HTMLParser):
             self.at = node.parent
 
 
+def leave_out_named(nodes: list[Node]) -> None:
+    """Mark elements with names of furniture, and all they hold, as out.
+
+    A layout can have such a name too, so an element stays if it holds most of
+    the page's text, or an ``article`` longer than all text outside named
+    elements.  Links don't count as text here.
+    """
+    if not any(node.names for node in nodes):
+        return
+    for node in reversed(nodes):
+        if not node.out:
+            node.plain += sum(len(x.strip()) for x in node.children if isinstance(x, str))
+            if node.tag == "a":
+                node.plain = 0
+            if node.parent:
+                node.parent.plain += node.plain
+    page = rest = nodes[0].plain
+    named: set[Node] = set()
+    for node in nodes:
+        if node.parent in named:
+            named.add(node)
+        elif node.names:
+            named.add(node)
+            rest -= node.plain
+    holders: set[Node] = set()
+    for node in nodes:
+        if node.tag in ("article", "main") and not node.out and node.plain > rest:
+            up = node.parent
+            while up and up not in holders:
+                holders.add(up)
+                up = up.parent
+    for node in nodes:
+        if node.names:
+            layout = (node in holders and not node.names & REMARKS
+                      or 2 * node.plain > page and not node.names & INSERTS)
+            node.out = node.out or not layout
+        node.out = node.out or node.parent is not None and node.parent.out
+
+
 def measure(nodes: list[Node]) -> None:
     """Text density of every element, and the sum over its children.
 
@@ -157,6 +230,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    leave_out_named(tree.nodes)
     measure(tree.nodes)
     core = max((node for node in tree.nodes if not node.out), key=lambda node: node.sum)
     path = [core]

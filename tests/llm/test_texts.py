@@ -119,6 +119,20 @@ def test_thin_parts_of_an_article_stay():
     assert main_text(page).split("\n") == ["It opens.", *[long.strip()] * 10, *[short.strip()] * 10, "It closes."]
 
 
+def test_names_of_layouts_and_titles_are_no_furniture():
+    text = "<p>What the article says, in a sentence or two.</p>" * 9
+    parts = (f'<h2 id="related-work">Related work</h2>{text}<section id="discussion"><h3 id="share-prices">Share prices'
+             f'</h3>{text}</section><div class="share-buttons">Share this</div>')
+    aside = '<div class="sidebar">Popular today</div><div id="comments"><p>A remark, and a long one.</p></div>'
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        for name in ("layout has-sidebar", "sidebar", "page", "widget"):
+            lines = main_text(f'<body><div class="{name}">{start}{parts}{end}{aside}</div></body>').split("\n")
+            assert len(lines) == 20 and lines[0] == "Related work" and lines[10] == "Share prices"
+    remarks = "<article><p>A reader's remark, longer than the text.</p></article>" * 30
+    page = f'<div><p>A short text.</p></div><div class="cookie-banner">{text}</div><div class="comments">{remarks}</div>'
+    assert main_text(page) == "A short text."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>open <b>tags", "</div></p>", "<nav>only</nav>", "<!-- x", "<" * 500, "<div>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, "u", h, "old") for i, h in enumerate(pages)], "page_id int, url string, html string, text string")
