@@ -34,8 +34,20 @@ MIN_LITERAL = 0.6
 
 NAME = r"[A-Za-z_][A-Za-z0-9_.\-]*"
 QUOTED = r"""\"(?:[^"\\\n]|\\.)*\"|'(?:[^'\\\n]|\\.)*'"""
-PAIR = re.compile(rf"""["']?({NAME})["']?[ \t]*(?::=|=>|=|:)(?!=)[ \t]*""")
-TERM = re.compile(rf"""({QUOTED})|({NAME})(?=[ \t]*(?:[+;,)}}\]]|$))|([^\s"';,]+)""")
+#: Letters before the quotes of a string, as in ``b"..."``.
+PREFIX = r"(?:[bBfFrRuU]{1,2}(?=[\"']))?"
+#: A declared type.  Digits stand only in its brackets, so that few values look like one.
+ARGUMENTS = r"(?:\[[^=\n]{0,80}?\]|<[^=\n]{0,80}?>)"
+TYPE_NAME = rf"""&?(?:'[a-z]+[ ])?(?:["']?[A-Za-z_][A-Za-z_.]*+["']?{ARGUMENTS}?|{ARGUMENTS})(?:\[\])?\??"""
+TYPE = rf"{TYPE_NAME}(?:[ ]?\|[ ]?{TYPE_NAME}){{0,5}}"
+PAIR = re.compile(
+    rf"""["']?(?<![A-Za-z_])({NAME}+)(?:["'][ \t]*\]|["'])?[ \t]*"""
+    rf"""(?:(?:[?!]?:[ \t]*|(?<=[ \t])(?=string\b)){TYPE}"""
+    rf"""(?:[ \t]*=[ \t]*(?={PREFIX}(?:{QUOTED}))|[ \t]+=[ \t]*(?={NAME}))"""
+    r"""|(?::=|=>|=|:)(?!=))[ \t]*""")
+#: A type and the string given to what is declared.
+DECLARED = re.compile(rf"{TYPE}[ \t]*=[ \t]*{PREFIX}(?:{QUOTED})")
+TERM = re.compile(rf"""{PREFIX}({QUOTED})|({NAME})(?=[ \t]*(?:[+;,)}}\]]|$))|([^\s"';,]+)""")
 JOIN = re.compile(r"[ \t]*\+[ \t]*")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -60,8 +72,9 @@ def literal_score(value: str) -> float:
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Where literals stand that end up in a variable or setting with a telling name.
 
-    Lines of source and configuration are read as name and value; a value may
-    join quoted strings and names with ``+``.  Names of constants are followed
+    Lines of source and configuration are read as name and value; the name may
+    be a subscript or have a type, and a value may join quoted strings and names
+    with ``+``.  Names of constants are followed
     to the literals they were given earlier in the text.
     """
     found: set[tuple[int, int]] = set()
@@ -75,7 +88,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                 pos = term.end()
                 if term[1] is not None:
                     quoted = True
-                    pieces.append((start + term.start() + 1, start + term.end() - 1, term[1][1:-1]))
+                    pieces.append((start + term.start(1) + 1, start + term.end() - 1, term[1][1:-1]))
                 elif term[2] is not None and term[2] in constants:
                     pieces += constants[term[2]]
                 else:
@@ -132,14 +145,16 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """Every input row, the values of found secrets replaced by ``mark``.
 
-    Overlapping values are replaced together.  Null texts stay null.
+    Overlapping values are replaced together.  A type between a name and its
+    string is no value and stays.  Null texts stay null.
     """
 
     @F.pandas_udf("string")
     def redact(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            values = sorted((value, end) for _, _, end, value in find_spans(text))
+            values = sorted((value, end) for kind, start, end, value in find_spans(text)
+                            if not (kind == "assign" and ":" in text[start:value] and DECLARED.match(text, value)))
             parts, at = [], 0
             for start, end in values:
                 if start >= at:
