@@ -53,6 +53,29 @@ def test_repeated_passage_stays_once(spark):
     assert got[11].startswith("Nothing shared")
 
 
+def test_repeats_of_fewer_than_three_sentences(spark):
+    one = "The old grey boat with the two tall masts left the harbour very early on that cold and windy morning. "
+    two = "Nobody at the harbour knew when the grey boats would return. They had taken neither food nor water with them. "
+    han = "灰色的船一早就离开了港口。没有人知道它们什么时候回来。他们既没有带食物也没有带水。"
+    thai = "เรือสีเทาออกจากท่าเรือแต่เช้า\nไม่มีใครรู้ว่าพวกเขาจะกลับมาเมื่อไร\nพวกเขาไม่ได้นำอาหารหรือน้ำไปด้วย\n"
+    names = "".join(f"{name}\n" for name in "ash beech birch cedar elm fir hazel larch lime maple oak pear pine plum poplar rowan spruce "
+                    "sycamore walnut whitebeam willow yew".split())
+    for passage in (one, two, han, thai, names):
+        docs = documents(spark, [(1, "Here it starts. " + passage + "One end."), (2, "Elsewhere. " + passage + "Other end.")])
+        got = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+        assert got == {1: "Here it starts. " + passage + "One end.", 2: "Elsewhere. Other end."}
+
+
+def test_repeat_inside_longer_sentences(spark):
+    shared = ("boats that had left the harbour before sunrise came back without fish because the wind had turned and "
+              "torn most of their nets while the men were still pulling them in and nobody on the pier could say when "
+              "they would be able to go out again or who was going to pay for new ropes and sails this winter")
+    docs = documents(spark, [(1, f"We heard that {shared} from a man."), (2, f"As the paper has it {shared} or so.")])
+    got = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert got[1] == f"We heard that {shared} from a man." and len(got[2]) < len(shared) / 2
+    assert got[2].startswith("As the paper has it") and got[2].endswith("or so.")
+
+
 def test_clean_documents_stay_whole(spark, sf_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     rows = queries.without_repeated_passages(spark, sf_dir).collect()
