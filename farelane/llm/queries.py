@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import (
+    alignment,
     byte_pairs,
+    chunk_reuse,
     main_text,
     near_duplicates,
     near_vectors,
@@ -24,6 +26,7 @@ from farelane.llm import (
     repeated_passages,
     secrets,
     toxicity,
+    vocabularies,
 )
 from farelane.session import prepare
 
@@ -113,6 +116,45 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     return docs.select("doc_id", digest("ids").alias("of")).select("doc_id", "of.*")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two vocabularies cover each other, and how
+    usual its pairs of tokens are in the whole corpus.
+
+    ``vocabulary_dir`` holds both vocabularies' files; by default it is the folder
+    that the environment names TOKENIZER_DIR.
+    """
+    folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
+    first = vocabularies.ByteLevelVocabulary(vocabularies.read_bytes(spark, f"{folder}/byte_bpe_50k.json"))
+    second = vocabularies.SentencePieceVocabulary(vocabularies.read_bytes(spark, f"{folder}/piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), first, second)
+    digests = aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_overlaps", "links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    return alignment.count_links(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def documents_encoded_by_chunks(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: digests of its ids by a vocabulary of whole words, and of the
+    text decoded from them.  Passages that documents share are encoded once.
+
+    ``vocabulary`` is the vocabulary's file; by default the one in the folder
+    that the environment names TOKENIZER_DIR.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = vocabularies.WordVocabulary(vocabularies.read_bytes(spark, path))
+    shared = spark.sparkContext.broadcast(words)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(rows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                              sha256(shared.value.decode(ids).encode()).hexdigest()) for ids in rows],
+                            columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = chunk_reuse.encode_shared(read(spark, data_dir, "documents").select("doc_id", "text"), words)
+    return docs.select("doc_id", digest("ids").alias("of")).select("doc_id", "of.*")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its article as plain text."""
     found = main_text.extract_main_text(read(spark, data_dir, "pages"))
