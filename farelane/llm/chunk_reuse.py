@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -18,6 +18,9 @@ from farelane.llm.vocabularies import WordVocabulary
 WINDOW, CUT_BITS, LEAST = 32, 10, 128
 #: Characters of text that are encoded at a time.
 BATCH_CHARS = 2_000_000
+#: Bits of the filter that keeps texts without shared chunks out of a shuffle: 2 MB.
+#: It serves some million texts; with many more it lets all of them pass.
+FILTER_BITS = 2**24
 
 
 def chunk_ends(text: str) -> list[int]:
@@ -68,6 +71,24 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
+def may_be_among(docs: DataFrame) -> Callable[[Column | str], Column]:
+    """A test for keys of the column ``doc``: true for all of them, and false for
+    nearly all others.  It holds two bits for each key, in a table of fixed size."""
+    places = F.array(*(F.pmod(F.xxhash64("doc", F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)))
+    words = (docs.select(F.explode(places).alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toPandas())
+    table = np.zeros(FILTER_BITS // 32, np.int64)
+    table[words["word"]] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+
+    @F.pandas_udf("boolean")
+    def test(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(np.logical_and(*(shared.value[bit // 32] >> (bit % 32).astype(np.uint32) & 1 == 1
+                                          for bit in (first.to_numpy(), second.to_numpy()))))
+
+    return lambda doc: test(*(F.pmod(F.xxhash64(doc, F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)))
+
+
 def encode_shared(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Every input row with ``ids``, its whole text encoded.
@@ -114,11 +135,16 @@ def encode_shared(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "do
     owners = (chunks.groupBy("chunk").agg(F.min("doc").alias("doc"), F.max("doc").alias("other"))
               .where("doc <> other"))
     owned = scratch.store(owners.groupBy("doc").agg(F.collect_set("chunk").alias("owned")))
-    encoded = scratch.store(rows.select("doc", "text").join(owned, "doc").select("text", "owned")
-                            .mapInPandas(encode_owned, "chunk binary, ids binary").dropDuplicates(["chunk"]))
+    encoded = scratch.store(
+        rows.select("doc", "text").where(may_be_among(owned)("doc")).join(owned, "doc").select("text", "owned")
+        .mapInPandas(encode_owned, "chunk binary, ids binary").dropDuplicates(["chunk"]))
     known = scratch.store(chunks.join(encoded, "chunk").groupBy("doc").agg(
         F.collect_list(F.struct("chunk", "ids")).alias("known")))
-    return unpacked(rows.join(known, "doc", "left"), {"ids": encode("text", F.col("known"))})
+    # Texts without shared chunks are encoded where they are read.
+    sharing = rows.withColumn("sharing", may_be_among(known)("doc"))
+    joined = (sharing.where("sharing").join(known, "doc", "left")
+              .unionByName(sharing.where("NOT sharing").withColumn("known", F.lit(None))))
+    return unpacked(joined, {"ids": encode("text", F.col("known"))})
 
 
 def as_bytes(ids: np.ndarray, small: bool) -> bytes:
