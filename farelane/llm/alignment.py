@@ -15,7 +15,7 @@ from farelane.llm.common import Scratch, unpacked
 from farelane.llm.vocabularies import LOST, Vocabulary
 
 #: Characters of text that are aligned at a time; a longer text goes alone.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
 NAMES = ["row", "part", "places", "pairs", "counts"]
 
 
@@ -147,8 +147,11 @@ def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
                  pa.array([pairs]), pa.array([np.bincount(place, minlength=len(pairs))])], NAMES)
 
     kind = rows.schema["row"].dataType.simpleString()
+    # Stored first, so that no executor runs the workers of both steps at once.
+    rows = scratch.store(rows)
     stored = scratch.store(rows.mapInArrow(
         listed, f"row {kind}, part long, places array<int>, pairs array<long>, counts array<long>"))
+    scratch.drop(rows)
     lists = (stored.where("pairs IS NOT NULL")
              .select("part", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "x"))
              .select("part", "place", F.col("x.pairs").alias("pair"), F.col("x.counts").alias("n")))

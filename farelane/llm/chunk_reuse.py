@@ -17,7 +17,7 @@ from farelane.llm.vocabularies import WordVocabulary
 #: bits: every 1,024 characters on average, and at the same places in every copy.
 WINDOW, CUT_BITS, LEAST = 32, 10, 128
 #: Characters of text that are encoded at a time.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 #: Bits of the filter that keeps texts without shared chunks out of a shuffle: 2 MB.
 #: It serves some million texts; with many more it lets all of them pass.
 FILTER_BITS = 2**24

@@ -35,12 +35,20 @@ FOLDS = 5
 #: Up to this many labels (16 bytes each) go to every executor; more are joined by
 #: a shuffle.
 BROADCAST_LABELS = 2_000_000
+#: Texts that a Python worker gets at a time where it holds their tokens too.
+TOKENIZED_ROWS = 2_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_to_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, which go to Python workers in small batches from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TOKENIZED_ROWS))
+    return read(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document is in the fold that nothing is learnt from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
@@ -126,7 +134,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabulary_dir: str
     folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
     first = vocabularies.ByteLevelVocabulary(vocabularies.read_bytes(spark, f"{folder}/byte_bpe_50k.json"))
     second = vocabularies.SentencePieceVocabulary(vocabularies.read_bytes(spark, f"{folder}/piece_bpe_32k.model"))
-    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), first, second)
+    aligned = alignment.align_tokens(read_to_tokenize(spark, data_dir), first, second)
     digests = aligned.select(
         "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_overlaps", "links",
         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
@@ -151,7 +159,7 @@ def documents_encoded_by_chunks(spark: SparkSession, data_dir: str, vocabulary:
                               sha256(shared.value.decode(ids).encode()).hexdigest()) for ids in rows],
                             columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    docs = chunk_reuse.encode_shared(read(spark, data_dir, "documents").select("doc_id", "text"), words)
+    docs = chunk_reuse.encode_shared(read_to_tokenize(spark, data_dir), words)
     return docs.select("doc_id", digest("ids").alias("of")).select("doc_id", "of.*")
 
 
