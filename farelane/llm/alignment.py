@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,8 @@ from farelane.llm.vocabularies import LOST, Vocabulary
 
 #: Characters of text that are aligned at a time; a longer text goes alone.
 BATCH_CHARS = 500_000
-NAMES = ["row", "part", "places", "pairs", "counts"]
+#: Rows whose links are judged together.
+PART_ROWS = 2_000
 
 
 def overlaps(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,52 +124,32 @@ def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
     ``count_sum``, the sum over a row's links, and ``n_best``, how many of them have
     the highest count of their second id.  Rows with null or no links get zeros.
 
-    A batch of rows keeps each pair of ids once, with its count, and its links as
-    places in that list.  Only the lists are counted and joined, so the most
-    common pair is one row for each batch.
+    Each pair of ids is counted once for a few thousand rows, and those counts are
+    added up and joined back to the rows they came from.  So the most common pair
+    is one row for each such part, and no part gets pairs that it doesn't hold.
     """
     scratch = Scratch(aligned.sparkSession, "links")
     others = [F.col(f"`{c}`") for c in aligned.columns if c != links_col]
-    rows = aligned.select(F.struct(*others).alias("row"), F.col(f"`{links_col}`").alias("links"))
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            links = batch.column("links").cast(pa.list_(pa.int64()))
-            place, pairs = pd.factorize(links.flatten().to_numpy(zero_copy_only=False))
-            ends = np.concatenate([[0], np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            part = TaskContext.get().partitionId() << 32 | number
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([part] * len(batch), pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place, pa.int32())),
-                 pa.nulls(len(batch), pa.list_(pa.int64())), pa.nulls(len(batch), pa.list_(pa.int64()))], NAMES)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, batch.column("row").type), pa.array([part], pa.int64()), pa.nulls(1, pa.list_(pa.int32())),
-                 pa.array([pairs]), pa.array([np.bincount(place, minlength=len(pairs))])], NAMES)
-
-    kind = rows.schema["row"].dataType.simpleString()
-    # Stored first, so that no executor runs the workers of both steps at once.
-    rows = scratch.store(rows)
-    stored = scratch.store(rows.mapInArrow(
-        listed, f"row {kind}, part long, places array<int>, pairs array<long>, counts array<long>"))
-    scratch.drop(rows)
-    lists = (stored.where("pairs IS NOT NULL")
-             .select("part", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "x"))
-             .select("part", "place", F.col("x.pairs").alias("pair"), F.col("x.counts").alias("n")))
+    part = F.floor(F.monotonically_increasing_id() / PART_ROWS)
+    rows = scratch.store(aligned.select(
+        F.struct(*others).alias("row"), F.coalesce(f"`{links_col}`", F.array().cast("array<long>")).alias("links"),
+        part.alias("part")))
+    lists = rows.select("part", F.explode("links").alias("pair")).groupBy("part", "pair").agg(F.count("*").alias("n"))
+    lists = scratch.store(lists)
     totals = lists.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(2**32 - 1))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     judged = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
-    tables = lists.join(judged, "pair").select(F.col("part").alias("of"), "place", "total", "best")
+    tables = lists.join(judged, "pair").select(F.col("part").alias("of"), "pair", "total", "best")
 
     def judge(batch: pa.Table, table: pa.Table) -> pa.Table:
-        order = np.argsort(table["place"].to_numpy())
-        links = batch["places"].combine_chunks()
-        place = links.flatten().to_numpy()
+        links = batch["links"].combine_chunks()
+        place = pd.Index(table["pair"].to_numpy()).get_indexer(links.flatten().to_numpy())
         ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
-        sums = [np.concatenate([[0], np.cumsum(table[c].to_numpy().astype(np.int64)[order][place])]) for c in ("total", "best")]
+        sums = [np.concatenate([[0], np.cumsum(table[c].to_numpy().astype(np.int64)[place])]) for c in ("total", "best")]
         return pa.table([batch["row"], *(pa.array(x[ends[1:]] - x[ends[:-1]], pa.int64()) for x in sums)],
                         ["row", "count_sum", "n_best"])
 
-    found = (stored.where("pairs IS NULL").select("row", "part", "places").groupBy("part")
-             .cogroup(tables.groupBy("of"))
+    kind = rows.schema["row"].dataType.simpleString()
+    found = (rows.groupBy("part").cogroup(tables.groupBy("of"))
              .applyInArrow(judge, f"row {kind}, count_sum long, n_best long"))
     return unpacked(found, {"count_sum": F.col("count_sum"), "n_best": F.col("n_best")})

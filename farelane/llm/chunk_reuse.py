@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -71,22 +71,28 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def may_be_among(docs: DataFrame) -> Callable[[Column | str], Column]:
-    """A test for keys of the column ``doc``: true for all of them, and false for
-    nearly all others.  It holds two bits for each key, in a table of fixed size."""
-    places = F.array(*(F.pmod(F.xxhash64("doc", F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)))
-    words = (docs.select(F.explode(places).alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toPandas())
-    table = np.zeros(FILTER_BITS // 32, np.int64)
-    table[words["word"]] = words["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(table.astype(np.uint32))
+def may_be_among(docs: DataFrame, doc: str) -> Column:
+    """Whether ``doc`` may be among the column ``doc`` of ``docs``: true for all that
+    are, and false for nearly all others.
 
-    @F.pandas_udf("boolean")
-    def test(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series(np.logical_and(*(shared.value[bit // 32] >> (bit % 32).astype(np.uint32) & 1 == 1
-                                          for bit in (first.to_numpy(), second.to_numpy()))))
-
-    return lambda doc: test(*(F.pmod(F.xxhash64(doc, F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)))
+    Two bits for each key are set in a table of fixed size, which the plan reads
+    as a scalar, so no Python worker is needed to look them up.
+    """
+    def places(key: Column) -> list[Column]:
+        return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(FILTER_BITS)) for i in range(2)]
+
+    table = np.zeros(FILTER_BITS, bool)
+    some = (docs.select(F.explode(F.array(*places(F.col("doc")))).alias("bit"))
+            .groupBy(F.floor(F.col("bit") / 32).alias("word")).agg(F.collect_set(F.col("bit") % 32).alias("bits")))
+    for word, bits in some.toPandas().itertuples(index=False):
+        table[word * 32 + np.asarray(bits)] = True
+    packed_bits = docs.sparkSession.createDataFrame([(np.packbits(table).tobytes(),)], "bits binary").scalar()
+    found = F.lit(True)
+    for place in places(F.col(doc)):
+        byte = F.substring(packed_bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+        value = F.conv(F.hex(byte), 16, 10).cast("int")
+        found = found & (value.bitwiseAND(F.element_at(F.lit([128, 64, 32, 16, 8, 4, 2, 1]), (place % 8 + 1).cast("int"))) > 0)
+    return found
 
 
 def encode_shared(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "doc_id",
@@ -136,12 +142,12 @@ def encode_shared(docs: DataFrame, vocabulary: WordVocabulary, id_col: str = "do
               .where("doc <> other"))
     owned = scratch.store(owners.groupBy("doc").agg(F.collect_set("chunk").alias("owned")))
     encoded = scratch.store(
-        rows.select("doc", "text").where(may_be_among(owned)("doc")).join(owned, "doc").select("text", "owned")
+        rows.select("doc", "text").where(may_be_among(owned, "doc")).join(owned, "doc").select("text", "owned")
         .mapInPandas(encode_owned, "chunk binary, ids binary").dropDuplicates(["chunk"]))
     known = scratch.store(chunks.join(encoded, "chunk").groupBy("doc").agg(
         F.collect_list(F.struct("chunk", "ids")).alias("known")))
     # Texts without shared chunks are encoded where they are read.
-    sharing = rows.withColumn("sharing", may_be_among(known)("doc"))
+    sharing = rows.withColumn("sharing", may_be_among(known, "doc"))
     joined = (sharing.where("sharing").join(known, "doc", "left")
               .unionByName(sharing.where("NOT sharing").withColumn("known", F.lit(None))))
     return unpacked(joined, {"ids": encode("text", F.col("known"))})

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from farelane.llm.byte_pairs import WordIds, split_words
 
 #: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 #: In place of the ids of a word that a vocabulary can't give back.
 LOST = -1
 
