@@ -8,6 +8,8 @@ costs one pre-aggregated row per task, not a third of the data in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -548,3 +550,48 @@ def vendor_monthly_share(valid: DataFrame, labels: DataFrame) -> DataFrame:
         "month", "vendor_id", "label", "trip_count", "total_revenue",
         (F.col("trip_count") / F.col("month_trips")).alias("trip_share"),
     ).orderBy("month", "vendor_id")
+
+
+# settlements and subtotals ---------------------------------------------------
+
+CHARGE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                "congestion_surcharge", "Airport_fee", "total_amount"]
+
+
+def charge_settlement(charges: list[DataFrame]) -> DataFrame:
+    """Per monthly file and charge part: what was charged, what reversed, what remains.
+
+    Each frame holds the rows of one file: ``source_month`` and those charge parts
+    that the file has.  All parts are summed in one pass over a file, and only the
+    sums are turned into rows.  A part that a month's files lack is null.
+    """
+    sums = []
+    for rows in charges:
+        cells = []
+        for part in CHARGE_PARTS:
+            amount = F.when(~F.isnan(part), F.col(part)) if part in rows.columns else F.lit(None).cast("double")
+            known = F.lit(0.0) if part in rows.columns else F.lit(None).cast("double")
+            cells.append(F.struct(F.lit(part).alias("charge_part"),
+                                  F.coalesce(F.sum(F.when(amount > 0, amount)), known).alias("charged"),
+                                  F.coalesce(F.sum(F.when(amount < 0, amount)), known).alias("reversed")))
+        sums.append(rows.groupBy("source_month").agg(F.array(*cells).alias("cells"))
+                    .select("source_month", F.inline("cells")))
+    every = reduce(DataFrame.unionByName, sums)
+    return every.groupBy("source_month", "charge_part").agg(
+        F.sum("charged").alias("charged"), F.sum("reversed").alias("reversed"),
+    ).withColumn("net", F.col("charged") + F.col("reversed")).orderBy("source_month", "charge_part")
+
+
+def revenue_subtotals(valid: DataFrame, dim_lookup: DataFrame) -> DataFrame:
+    """Trips and revenue by pickup borough, month and payment type, with all subtotals.
+
+    Trips are added up per zone first, so the eight groupings expand a few
+    thousand rows and not every trip.  Flags tell a total from a null value.
+    """
+    keys = ["borough", "month", "payment_type"]
+    per_zone = valid.groupBy("PULocationID", F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"),
+                             "payment_type").agg(_count().alias("n"), F.sum("total_amount").alias("revenue"))
+    named = per_zone.join(dim_lookup, per_zone["PULocationID"] == dim_lookup["location_id"], "left").select(
+        F.coalesce("borough", F.lit("Unknown")).alias("borough"), "month", "payment_type", "n", "revenue")
+    flags = [(F.grouping(key) == 1).alias(f"all_{key}s") for key in keys]
+    return named.cube(*keys).agg(*flags, F.sum("n").alias("trip_count"), F.sum("revenue").alias("total_revenue"))

@@ -69,13 +69,14 @@ def stage_months(lake: Lake, raw: DataFrame, months: Sequence[str],
                  counts: dict[str, tuple[int, int]]) -> DataFrame:
     """Write the kept rows of each month, replacing only those months.
 
-    A month whose rows are all dropped still loses its earlier copy.
+    Rows are written by the tasks that read them: a monthly file gives files of
+    its month, as many as it has splits, and nothing is shuffled.  A month whose rows are all dropped still loses its earlier copy.
     """
     if not lake.exists(STAGED):
         lake.register(STAGED, STAGED_SCHEMA, [SOURCE_MONTH])
     kept = raw.filter(non_negative("fare_amount"))
     emptied = [{SOURCE_MONTH: m} for m in months if counts[m][1] == 0]
-    lake.overwrite_partitions(kept, STAGED, [SOURCE_MONTH], emptied=emptied)
+    lake.overwrite_partitions(kept, STAGED, [SOURCE_MONTH], emptied=emptied, rebalance=False)
     return lake.read(STAGED).filter(F.col(SOURCE_MONTH).isin(list(months)))
 
 
@@ -94,15 +95,19 @@ def quarantine_months(lake: Lake, raw: DataFrame, months: Sequence[str],
     return lake.read(QUARANTINE).filter(F.col(SOURCE_MONTH).isin(list(months)))
 
 
+def source_layout(staged: DataFrame) -> DataFrame:
+    """Staged rows as the source table stores them, with their pickup date."""
+    return staged.select(*DECLARED_NAMES, F.to_date(PICKUP).alias("pickup_date"))
+
+
 def rebuild_source(lake: Lake, months: Sequence[str]) -> DataFrame:
-    """Replace the source table from the staged months.
+    """Replace the source table from the staged months, in one step for its readers.
 
     Partitioned by pickup date (null dates in their own partition) and
     sorted by pickup zone within each file.
     """
     staged = lake.read(STAGED).filter(F.col(SOURCE_MONTH).isin(list(months)))
-    rows = staged.select(*DECLARED_NAMES, F.to_date(PICKUP).alias("pickup_date"))
-    lake.replace(rows, SOURCE, partition_by=["pickup_date"], sort_by=["PULocationID"])
+    lake.replace(source_layout(staged), SOURCE, partition_by=["pickup_date"], sort_by=["PULocationID"])
     return source_table(lake)
 
 

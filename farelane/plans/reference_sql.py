@@ -530,3 +530,37 @@ VENDOR_MONTHLY_SHARE_SQL = _with(*_BASE) + """, labels AS (
 SELECT month, vendor_id, label, trip_count, total_revenue,
   trip_count / sum(trip_count) OVER (PARTITION BY month) AS trip_share
 FROM per LEFT JOIN labels ON vendor_id = code ORDER BY 1, 2"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = _with(_RAW, _STAGED, _SOURCE, _VALID) + """, hours AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime) AS h, count(*) AS pickups FROM valid GROUP BY 1),
+moments AS (
+  SELECT h, h AS m FROM hours UNION
+  SELECT date_trunc('hour', tpep_pickup_datetime), tpep_pickup_datetime FROM valid),
+levels AS (
+  SELECT h, m, count(*) AS n FROM moments JOIN valid ON tpep_pickup_datetime <= m AND tpep_dropoff_datetime > m
+  GROUP BY 1, 2)
+SELECT CAST(h AS DATE) AS pickup_date, CAST(hour(h) AS BIGINT) AS hour, any_value(pickups) AS pickups,
+  max(n) AS peak_trips
+FROM levels JOIN hours USING (h) GROUP BY h"""
+
+_CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+            "congestion_surcharge", "Airport_fee", "total_amount"]
+
+CHARGE_SETTLEMENT_SQL = "WITH parts AS (" + " UNION ALL ".join(
+    f"SELECT source_month, '{part}' AS charge_part, {part} AS amount, true AS known FROM trip_records UNION ALL "
+    + (f"SELECT source_month, '{part}', {part}, true FROM legacy_trip_records" if part != "congestion_surcharge"
+       else f"SELECT source_month, '{part}', NULL, false FROM legacy_trip_records")
+    for part in _CHARGES) + """), sums AS (
+  SELECT source_month, charge_part,
+    CASE WHEN bool_or(known) THEN coalesce(sum(amount) FILTER (amount > 0 AND NOT isnan(amount)), 0) END AS charged,
+    CASE WHEN bool_or(known) THEN coalesce(sum(amount) FILTER (amount < 0), 0) END AS reversed
+  FROM parts GROUP BY 1, 2)
+SELECT *, charged + reversed AS net FROM sums"""
+
+REVENUE_SUBTOTALS_SQL = _with(_RAW, _STAGED, _SOURCE, _VALID, _LOOKUP_DIM) + """, named AS (
+  SELECT coalesce(borough, 'Unknown') AS borough, strftime(tpep_pickup_datetime, '%Y-%m') AS month, payment_type,
+    total_amount
+  FROM valid LEFT JOIN dim_lookup ON PULocationID = location_id)
+SELECT borough, month, payment_type, grouping(borough) = 1 AS all_boroughs, grouping(month) = 1 AS all_months,
+  grouping(payment_type) = 1 AS all_payment_types, count(*) AS trip_count, sum(total_amount) AS total_revenue
+FROM named GROUP BY CUBE (borough, month, payment_type)"""

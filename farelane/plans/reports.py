@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.predicates import fact_valid, non_negative
-from farelane.operators import demand, graph, quality, reports
+from farelane.operators import demand, graph, occupancy, quality, reports
 from farelane.operators import marts
 from farelane.operators.marts import mart_daily_trips, mart_hourly_trips, mart_location_trips
 from farelane.operators.star import fact_trips
@@ -26,7 +26,7 @@ from farelane.plans.inputs import (
 )
 from farelane.schema import DECLARED_COLUMNS, DECLARED_NAMES, DEFAULT_MONTHS, SOURCE_MONTH
 from farelane.session import prepare, shared_dir
-from farelane.sources.files import TripInputs, conform_trip_files, stored_layout
+from farelane.sources.files import TripInputs, charge_columns, conform_trip_files, stored_layout
 
 
 def _in(data_dir: str) -> TripInputs:
@@ -315,3 +315,20 @@ def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.vendor_monthly_share(_valid(spark, data_dir), trip_codes(spark, _in(data_dir), "VendorID"))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date and hour, the most trips under way at one moment."""
+    return occupancy.peak_trips_under_way(_valid(spark, data_dir))
+
+
+def charge_settlement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file and charge part, what was charged and reversed, before any filter."""
+    prepare(spark)
+    return reports.charge_settlement(
+        [charge_columns(spark, path, reports.CHARGE_PARTS) for path in _in(data_dir).trip_files])
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue by pickup borough, month and payment type, with all subtotals."""
+    return reports.revenue_subtotals(_valid(spark, data_dir), lookup_zone_rows(spark, _in(data_dir)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,18 @@ ORDER: dict[str, list[str]] = {
 
 MODELS = list(LAYOUTS)
 
+# What a refresh stores: reported names and tables.
+REFRESHED: dict[str, str] = {"staged_trips": STAGED, "source_trips": SOURCE} | {m: m for m in MODELS}
+
 
 def store_model(lake: Lake, name: str, df: DataFrame) -> DataFrame:
-    """Fully replace one model in its layout and return it read back."""
+    """Fully replace one model in its layout and return it read back.
+
+    The fact's rows lie in the source table's pickup dates already, so they are
+    sorted and written where they are read.
+    """
     parts, sort = LAYOUTS[name]
-    lake.replace(df.select(*COLUMNS[name]), name, partition_by=parts, sort_by=sort)
+    lake.replace(df.select(*COLUMNS[name]), name, partition_by=parts, sort_by=sort, rebalance=name != "fact_trips")
     return read_model(lake, name)
 
 
@@ -111,6 +119,18 @@ def table_counts(lake: Lake, names: dict[str, str]) -> DataFrame:
     return out
 
 
+def table_amounts(lake: Lake, names: dict[str, str]) -> DataFrame:
+    """``table_counts`` with each table's total in dollars; null for tables without one."""
+    parts = []
+    for label, table in names.items():
+        df = lake.read(table)
+        amount = next((F.col(c) for c in ("total_amount", "total_revenue") if c in df.columns), None)
+        total = F.lit(None).cast("double") if amount is None else F.sum(F.when(~F.isnan(amount), amount))
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), total.alias("amount"))
+                     .select(F.lit(label).alias("table_name"), "row_count", "amount"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_tests(lake: Lake) -> DataFrame:
     """Run the six key tests over the stored models and store the results."""
     results = key_tests(lake.read("dim_zones"), lake.read("dim_datetime"), lake.read("fact_trips"))
@@ -128,9 +148,7 @@ def refresh(spark: SparkSession, inputs: TripInputs, lake: Lake,
     source = ingest(spark, inputs, lake, months)
     build_star(lake, source)
     run_tests(lake)
-    names = {"staged_trips": STAGED, "source_trips": SOURCE}
-    names.update({m: m for m in MODELS})
-    return table_counts(lake, names)
+    return table_counts(lake, REFRESHED)
 
 
 # jobs of (spark, data_dir) ------------------------------------------------

@@ -104,6 +104,21 @@ def _conform_column(c: Column, stored: T.DataType, declared: T.DataType, path: s
     )
 
 
+def _month(field: T.StructField | None) -> Column:
+    """The month of a file's rows: its column, or what the file's name says."""
+    if field is not None:
+        return F.col(f"`{field.name}`").cast("string")
+    return F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
+
+
+def charge_columns(spark: SparkSession, path: str, parts: Sequence[str]) -> DataFrame:
+    """``source_month`` and those of the charge ``parts`` that a file has, whatever their case."""
+    raw = _read(spark, path)
+    stored = {f.name.lower(): f for f in raw.schema.fields}
+    found = [F.col(f"`{stored[p.lower()].name}`").cast("double").alias(p) for p in parts if p.lower() in stored]
+    return raw.select(_month(stored.get(SOURCE_MONTH)).alias(SOURCE_MONTH), *found)
+
+
 def conform_file(spark: SparkSession, path: str, months: Sequence[str] | None = None,
                  position: bool = False) -> DataFrame:
     """One file as the 18 declared columns plus ``source_month``.
@@ -124,10 +139,7 @@ def conform_file(spark: SparkSession, path: str, months: Sequence[str] | None =
             c = F.col(f"`{field.name}`")
             cols.append(_conform_column(c, field.dataType, declared, path, name).alias(name))
     month_field = stored.get(SOURCE_MONTH)
-    if month_field is not None:
-        month = F.col(f"`{month_field.name}`").cast("string")
-    else:
-        month = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
+    month = _month(month_field)
     df = raw
     if months is not None and month_field is not None:
         df = df.filter(F.col(f"`{month_field.name}`").isin(list(months)))

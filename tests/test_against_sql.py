@@ -54,6 +54,9 @@ CASES = [
     (reports.zone_pair_duration_outliers, sql.DURATION_OUTLIERS_BY_ROUTE_SQL),
     (reports.payment_type_mix_by_hour, sql.PAYMENT_MIX_BY_HOUR_SQL),
     (reports.approx_top_routes, sql.TOP_ROUTES_SQL),
+    (reports.peak_trips_under_way, sql.PEAK_TRIPS_UNDER_WAY_SQL),
+    (reports.charge_settlement_by_month, sql.CHARGE_SETTLEMENT_SQL),
+    (reports.revenue_subtotals, sql.REVENUE_SUBTOTALS_SQL),
     (reports.invalid_trip_reasons, sql.INVALID_TRIP_REASONS_SQL),
     (reports.value_range_violations, sql.VALUE_RANGE_VIOLATIONS_SQL),
     (reports.dedupe_exact_trip_rows, sql.EXACT_ROW_COPIES_SQL),

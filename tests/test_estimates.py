@@ -155,9 +155,10 @@ def test_incremental_refresh_rewrites_only_touched_days(spark, sf_dir, duck, tmp
     incremental.start_marts(lake)
 
     def files(name):
-        return {p: os.path.getmtime(p) for p in glob.glob(str(tmp_path / "lake" / name / "*" / "*.parquet"))}
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{lake.path(name)}/*/*.parquet")}
 
     before = files("fact_trips")
+    assert before
     dates = incremental.merge_and_refresh(spark, inputs, lake, "2023-03", incremental.ALL)
     after = files("fact_trips")
     touched = {f"pickup_date={d.isoformat()}" for d in dates}

@@ -25,7 +25,7 @@ def lake(spark, small_dir, tmp_path_factory):
 
 
 def _files(lake, name):
-    return glob.glob(os.path.join(lake.root, name, "**", "*.parquet"), recursive=True)
+    return glob.glob(os.path.join(lake.path(name), "**", "*.parquet"), recursive=True)
 
 
 def _sorted_within_files(lake, name, column):
@@ -36,10 +36,10 @@ def _sorted_within_files(lake, name, column):
 
 def test_partitioned_tables_have_day_folders(lake):
     for name in ("yellow_tripdata", "fact_trips", "mart_daily_trips", "mart_hourly_trips"):
-        folders = glob.glob(os.path.join(lake.root, name, "pickup_date=*"))
+        folders = glob.glob(os.path.join(lake.path(name), "pickup_date=*"))
         assert folders, name
     null_days = lake.read("yellow_tripdata").filter("tpep_pickup_datetime IS NULL").count()
-    null_folder = glob.glob(os.path.join(lake.root, "yellow_tripdata", "pickup_date=__HIVE_DEFAULT_PARTITION__"))
+    null_folder = glob.glob(os.path.join(lake.path("yellow_tripdata"), "pickup_date=__HIVE_DEFAULT_PARTITION__"))
     assert bool(null_folder) == (null_days > 0)
 
 
