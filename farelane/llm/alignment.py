@@ -16,7 +16,7 @@ from farelane.llm.vocabularies import LOST, Vocabulary
 #: Characters of text that are aligned at a time; a longer text goes alone.
 BATCH_CHARS = 500_000
 #: Rows whose links are judged together.
-PART_ROWS = 2_000
+PART_ROWS = 1_000
 
 
 def overlaps(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +110,8 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col:
                 found = align_batch([text or None for text in part["text"]], *shared.value)
                 found.insert(0, "id", part["id"].array)
                 yield found
+        for vocabulary in shared.value:
+            vocabulary.forget()
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -50,6 +50,10 @@ class Vocabulary:
     def words(self) -> WordIds:
         return WordIds(self)
 
+    def forget(self) -> None:
+        """Free the remembered words: a Python worker may stay when its task has ended."""
+        self.__dict__.pop("words", None)
+
     @cached_property
     def sizes(self) -> np.ndarray:
         """The bytes of each id."""
@@ -63,7 +67,7 @@ class Vocabulary:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids, with LOST among them if they don't stand for the whole text."""
         if len(self.words) > REMEMBERED:
-            del self.words
+            self.forget()
         return self.words.ids([self.split(text) for text in texts])
 
 
