@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,8 @@ CENTRE_ROUNDS = 2
 #: SIZE * (1 - similarity) * 15 / 16 of them on average; pairs beyond that by more
 #: than this many standard deviations don't get an exact check.
 MARGIN = 4.0
+#: Sets that one block holds at most, and about how many shingles.
+BLOCK_ROWS, BLOCK_SHINGLES = 2_000, 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,6 +152,77 @@ def _may_link(similarity: float) -> Column:
     return ((F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * (similarity - 1e-9)) & (differ <= most))
 
 
+def joining_links(sets: list[np.ndarray], groups: list[bytes], first: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups, as few as join all that can be joined.
+
+    Sets marked in ``first`` are compared with those that aren't, or all with one
+    another if all are marked.  A set meets only sets of other groups, and groups grow
+    together with each link found, so one link stands for all between two groups.
+    """
+    group = np.unique(groups, return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets])
+    words, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    one, other = (np.flatnonzero(side) for side in (first, first if first.all() else ~first))
+    one, other = sorted((one, other), key=len)
+    if not len(one):
+        return []
+    others = np.concatenate([flat[starts[j]:starts[j] + sizes[j]] for j in other])
+    ends = np.cumsum(sizes[other])
+    marked, found = np.zeros(len(words), bool), []
+    for i in one:
+        if (group[other] == group[i]).all():
+            continue
+        mine = flat[starts[i]:starts[i] + sizes[i]]
+        marked[mine] = True
+        common = np.diff(np.concatenate([[0], np.cumsum(marked[others])[ends - 1]]))
+        marked[mine] = False
+        for j in other[100 * common >= percent * (sizes[i] + sizes[other] - common)]:
+            if group[j] != group[i]:
+                found.append((i, j))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _links_in_blocks(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between members of a band that are in different components.
+
+    One side of such a link is outside the band's largest component.  Members are
+    dealt into blocks, those of the largest component apart from the rest, and a
+    task compares the full sets of two blocks at a time.
+    """
+    def blocks(rows: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(rows, F.col("count"))) / BLOCK_ROWS),
+                          F.ceil(F.sum(F.when(rows, F.col("total"))) / BLOCK_SHINGLES)).cast("int")
+
+    parts = now.groupBy("key", "component").agg(F.count("*").alias("count"), F.sum("n").alias("total"))
+    most = (parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                     F.count("*").alias("parts")).where("parts > 1"))
+    is_largest = F.col("component") == F.col("largest")
+    plan = parts.join(most, "key").groupBy("key", "largest").agg(
+        blocks(is_largest).alias("near"), blocks(~is_largest).alias("far"))
+    place = F.xxhash64("node")
+    dealt = (now.join(plan, "key")
+             .withColumn("mine", F.when(is_largest, F.pmod(place, "near")).otherwise(F.col("near") + F.pmod(place, "far")))
+             .withColumn("other", F.explode(F.sequence(F.when(is_largest, F.col("near")).otherwise(F.lit(0)),
+                                                       F.col("near") + F.col("far") - 1)))
+             .select("key", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
+                     (F.col("mine") < F.col("other")).alias("first"), "node", "component"))
+    block = ["key", "low", "high"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
+            _, _, _, first, nodes, groups, shingles = zip(*members)
+            links = joining_links(list(shingles), list(groups), np.array(first) | (low == high), percent)
+            if links:
+                yield pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"])
+
+    return (dealt.join(sets, "node").select(*block, "first", "node", "component", "shingles")
+            .repartition(*block).sortWithinPartitions(*block).mapInPandas(compare, "a binary, b binary"))
+
+
 def _components(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """``(id, text_key, n, node, component)`` for each row; see near_duplicates."""
     scratch = Scratch(rows.sparkSession, "near-duplicates")
@@ -181,19 +256,10 @@ def _components(rows: DataFrame, words: int, percent: int) -> DataFrame:
             split = (now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                             centre.alias("y")).where("least <> most"))
             pairs = now.alias("x").join(split, "key").where(may_link)
+            found = linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
         else:
-            # One side of a missing link is outside the band's largest component.
-            largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-            split = (now.groupBy("key", "component").count()
-                     .groupBy("key").agg(largest, F.count("component").alias("parts")).where("parts > 1"))
-            rest = now.join(split, "key").join(nodes.select("node", "keys"), "node")
-            once = (F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node"))
-            # A pair that shares several bands is made in the first of them.
-            first = F.element_at(F.array_intersect("x.keys", "y.keys"), 1) == F.col("x.key")
-            pairs = rest.alias("x").join(rest.where("component <> largest").alias("y"),
-                                         (F.col("x.key") == F.col("y.key")) & once & may_link & first)
-        found = scratch.store(linked(
-            pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
+            found = _links_in_blocks(now, sets, percent)
+        found = scratch.store(found)
         edges = found if edges is None else edges.unionByName(found)
         groups = connected_components(edges, scratch)
         now = (members.join(groups, "node", "left")
@@ -218,9 +284,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows with equal sets form one node.  Sketches put nodes into bands, and a
     shared band makes a candidate; a link counts only after the full sets were
     compared.  First the members of a band meet one common member, which joins
-    most of a large group by one comparison each.  Then pairs from different
-    components that still share a band are compared, unless their sizes or
-    sketches rule a link out.
+    most of a large group by one comparison each.  Then members of a band that are
+    still in different components are compared in blocks inside tasks, which return
+    one link for each two components that they join.
 
     Null, empty and blank texts have no shingles and stand for themselves.  A
     row without an id takes the least id of its group.

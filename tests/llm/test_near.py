@@ -60,7 +60,9 @@ def test_documents_match_all_pairs(spark, sf_dir):
     assert any(not r.kept for r in rows)
 
 
-def test_large_group_with_distant_members(spark):
+@pytest.mark.parametrize("block_rows", [nd.BLOCK_ROWS, 20])
+def test_large_group_with_distant_members(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(nd, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(3)
     base = [f"w{i}" for i in range(120)]
     texts = {}
@@ -74,6 +76,21 @@ def test_large_group_with_distant_members(spark):
     assert {r.doc_id: r.component_id for r in rows} == components(texts, links)
 
 
+def test_links_of_a_block_join_what_all_links_join():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.concatenate([np.arange(40), rng.integers(40, 60, rng.integers(1, 14))])) for _ in range(60)]
+    similar_pairs = [(i, j) for i in range(60) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j]))
+                     >= 85 * len(np.union1d(sets[i], sets[j]))]
+    groups = [bytes([i // 2]) for i in range(60)]
+    same = [(i, i + 1) for i in range(0, 60, 2)]
+    for first in (np.ones(60, bool), np.arange(60) < 12, np.arange(60) < 50):
+        found = nd.joining_links(sets, groups, first, 85)
+        allowed = [(i, j) for i, j in similar_pairs if first.all() or first[i] != first[j]]
+        assert {tuple(sorted(link)) for link in found} <= {tuple(sorted(link)) for link in allowed}
+        assert components(range(60), found + same) == components(range(60), allowed + same)
+        assert 0 < len(found) < 30
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     for size in (3, 40, 3000):
