@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.operators import reconcile
+from farelane.plans.inputs import raw_rows
 from farelane.session import fresh_dir, prepare
 from farelane.sources.files import TripInputs
 from farelane.streaming import feed
@@ -72,3 +74,18 @@ def stream_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and greatest delay per gateway and publish date."""
     return feed.publish_lag_stats(stream_ingest_trip_messages(spark, data_dir))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans in which a gateway sent nothing for much longer than usual."""
+    return reconcile.feed_outages(prepare(spark).read.parquet(TripInputs.from_dir(data_dir).trip_messages))
+
+
+def feed_file_matches(spark: SparkSession, data_dir: str, month: str = "2023-03") -> DataFrame:
+    """Streamed trips and the month's meter records, paired by closest pickup, and what is left over."""
+    feed_trips = stream_dedupe_resent_trips(spark, data_dir).selectExpr(
+        "vendor_id", "pu_location_id AS pickup_location_id", "do_location_id AS dropoff_location_id", "pickup_at")
+    records = raw_rows(spark, TripInputs.from_dir(data_dir), [month]).selectExpr(
+        "VendorID AS vendor_id", "PULocationID AS pickup_location_id", "DOLocationID AS dropoff_location_id",
+        "tpep_pickup_datetime AS pickup_at")
+    return reconcile.feed_file_matches(feed_trips, records)

@@ -103,3 +103,36 @@ PUBLISH_LAG_STATS_SQL = _with(_DISTINCT, _PARSED) + f"""SELECT producer, CAST(pu
   count(*) AS messages, quantile_disc({_LAG}, 0.5) AS p50_lag_seconds,
   quantile_disc({_LAG}, 0.95) AS p95_lag_seconds, max({_LAG}) AS max_lag_seconds
 FROM parsed WHERE dropoff_at IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+FEED_OUTAGES_SQL = """WITH sent AS (
+  SELECT DISTINCT attributes.producer AS producer, publish_time FROM trip_messages WHERE attributes.producer IS NOT NULL),
+silences AS (
+  SELECT producer, publish_time AS last_sent_at,
+    lead(publish_time) OVER (PARTITION BY producer ORDER BY publish_time) AS resumed_at FROM sent),
+lengths AS (
+  SELECT *, hour(last_sent_at) AS h, epoch_us(coalesce(resumed_at, (SELECT max(publish_time) FROM trip_messages)))
+    - epoch_us(last_sent_at) AS us FROM silences),
+usual AS (SELECT producer, h, quantile_disc(us, 0.5) AS usual FROM lengths WHERE resumed_at IS NOT NULL GROUP BY 1, 2)
+SELECT producer, last_sent_at, resumed_at, us / 1e6 AS silence_seconds, usual / 1e6 AS usual_seconds
+FROM lengths JOIN usual USING (producer, h) WHERE us > 10 * usual"""
+
+_GAP = "abs(epoch_us(file_at) - epoch_us(feed_at))"
+
+FEED_FILE_MATCHES_SQL = _with(_DISTINCT, _PARSED, _FIRST_SENDS) + f""", feed AS (
+  SELECT vendor_id AS v, pu_location_id AS p, do_location_id AS d, pickup_at AS feed_at, count(*) AS feed_trips
+  FROM first_sends GROUP BY ALL),
+file AS (
+  SELECT VendorID AS v, PULocationID AS p, DOLocationID AS d, tpep_pickup_datetime AS file_at, count(*) AS file_rows
+  FROM trip_records WHERE source_month = '2023-03' GROUP BY ALL),
+pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY v, p, d, feed_at ORDER BY {_GAP}, file_at) AS of_feed,
+    row_number() OVER (PARTITION BY v, p, d, file_at ORDER BY {_GAP}, feed_at) AS of_file
+  FROM feed JOIN file USING (v, p, d) WHERE feed_at IS NOT NULL AND file_at IS NOT NULL),
+matches AS (SELECT * FROM pairs WHERE of_feed = 1 AND of_file = 1)
+SELECT 'both' AS found_in, v AS vendor_id, p AS pickup_location_id, d AS dropoff_location_id,
+  feed_at AS feed_pickup_at, file_at AS file_pickup_at, (epoch_us(file_at) - epoch_us(feed_at)) / 1e6 AS gap_seconds,
+  feed_trips, file_rows FROM matches
+UNION ALL
+SELECT 'feed', v, p, d, feed_at, NULL, NULL, feed_trips, 0 FROM feed ANTI JOIN matches USING (v, p, d, feed_at)
+UNION ALL
+SELECT 'file', v, p, d, NULL, file_at, NULL, 0, file_rows FROM file ANTI JOIN matches USING (v, p, d, file_at)"""

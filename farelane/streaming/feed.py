@@ -212,9 +212,9 @@ def streamed_fact(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ).select(*keep, *FACT_COLUMNS)
 
 
-def streamed_fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The stored streamed fact, without withdrawn trips."""
-    return _without_withdrawn(read_log(spark, root, "fact_trips"), root, None).select(*FACT_COLUMNS)
+def streamed_fact_rows(spark: SparkSession, root: str, dates: Collection[dt.date | None] | None = None) -> DataFrame:
+    """The stored streamed fact, of all pickup dates or of ``dates``, without withdrawn trips."""
+    return _without_withdrawn(read_log(spark, root, "fact_trips", dates), root, dates).select(*FACT_COLUMNS)
 
 
 # tables by pickup date ----------------------------------------------------
@@ -272,13 +272,15 @@ BY_DATE: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 
 def run_feed(feed: DataFrame, root: str, tables: Collection[str] = ("sends", "fact_trips", *BY_DATE),
-             every: str | None = None):
+             every: str | None = None, then: Callable[[set[dt.date]], None] | None = None):
     """Keep the feed's tables under ``root`` current; return the streaming query.
 
     ``messages`` and ``quarantine`` are always stored; ``tables`` names the
     others wanted, of which all but ``sends`` need it.  With ``every`` (such as
     "1 minute") the query keeps running; without it, it takes what is
     available and stops.  Run one query a ``root``, always with the same tables.
+    ``then`` is called at the end of each batch with the pickup dates it touched, and
+    again if the batch has to be repeated.
     """
     if tables and "sends" not in tables:
         raise ValueError("the other tables are built from sends")
@@ -294,11 +296,13 @@ def run_feed(feed: DataFrame, root: str, tables: Collection[str] = ("sends", "fa
             _append(streamed_fact(changed.where("counts"), keep=["message_id", "publish_time"]),
                     root, "fact_trips", batch_id)
         by_date = [name for name in BY_DATE if name in tables]
-        touched = _dates(changed, F.col("pickup_date")) - {None} if by_date else set()
+        touched = _dates(changed, F.col("pickup_date")) - {None} if by_date or then else set()
         for name in by_date if touched else []:
             key, compute = BY_DATE[name]
             (compute(first_sends(spark, root, touched)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(f"{root}/{name}"))
+        if then and touched:
+            then(touched)
 
     writer = feed.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoints/feed")
     if every is not None:

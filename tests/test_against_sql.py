@@ -57,6 +57,8 @@ CASES = [
     (reports.peak_trips_under_way, sql.PEAK_TRIPS_UNDER_WAY_SQL),
     (reports.charge_settlement_by_month, sql.CHARGE_SETTLEMENT_SQL),
     (reports.revenue_subtotals, sql.REVENUE_SUBTOTALS_SQL),
+    (feed.feed_outages, feed_sql.FEED_OUTAGES_SQL),
+    (feed.feed_file_matches, feed_sql.FEED_FILE_MATCHES_SQL),
     (reports.invalid_trip_reasons, sql.INVALID_TRIP_REASONS_SQL),
     (reports.value_range_violations, sql.VALUE_RANGE_VIOLATIONS_SQL),
     (reports.dedupe_exact_trip_rows, sql.EXACT_ROW_COPIES_SQL),
