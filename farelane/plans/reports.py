@@ -8,9 +8,10 @@ pushed-down filters and aggregate-first shuffles; nothing is stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.functions.predicates import fact_valid, non_negative
-from farelane.operators import demand, graph, occupancy, quality, reports
+from farelane.operators import demand, durations, graph, occupancy, quality, reports
 from farelane.operators import marts
 from farelane.operators.marts import mart_daily_trips, mart_hourly_trips, mart_location_trips
 from farelane.operators.star import fact_trips
@@ -332,3 +333,13 @@ def charge_settlement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by pickup borough, month and payment type, with all subtotals."""
     return reports.revenue_subtotals(_valid(spark, data_dir), lookup_zone_rows(spark, _in(data_dir)))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """March's trips with the durations that January and February let expect."""
+    fact = _fact(spark, data_dir)
+    past = fact.where("pickup_date BETWEEN DATE '2023-01-01' AND DATE '2023-02-28'")
+    march = fact.where("pickup_date BETWEEN DATE '2023-03-01' AND DATE '2023-03-31'")
+    return durations.predict_durations(past, march).select(
+        "trip_id", "pickup_location_id", "dropoff_location_id", "pickup_datetime_id",
+        F.col("trip_duration_minutes").alias("actual_minutes"), "predicted_minutes")
