@@ -190,15 +190,19 @@ def _links_in_blocks(now: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     One side of such a link is outside the band's largest component.  Members are
     dealt into blocks, those of the largest component apart from the rest, and a
-    task compares the full sets of two blocks at a time.
+    task compares the full sets of two blocks at a time.  Of bands with the same
+    members, which similar sets share by the dozen, one is enough.
     """
     def blocks(rows: Column) -> Column:
         return F.greatest(F.ceil(F.sum(F.when(rows, F.col("count"))) / BLOCK_ROWS),
                           F.ceil(F.sum(F.when(rows, F.col("total"))) / BLOCK_SHINGLES)).cast("int")
 
-    parts = now.groupBy("key", "component").agg(F.count("*").alias("count"), F.sum("n").alias("total"))
+    digests = {f"digest_{i}": F.xxhash64(F.lit(i), "node") for i in range(2)}
+    parts = now.groupBy("key", "component").agg(F.count("*").alias("count"), F.sum("n").alias("total"),
+                                                *[F.bit_xor(value).alias(name) for name, value in digests.items()])
     most = (parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                     F.count("*").alias("parts")).where("parts > 1"))
+                                     F.count("*").alias("parts"), *[F.bit_xor(name).alias(name) for name in digests])
+            .where("parts > 1").groupBy(*digests).agg(F.min(F.struct("key", "largest")).alias("one")).select("one.*"))
     is_largest = F.col("component") == F.col("largest")
     plan = parts.join(most, "key").groupBy("key", "largest").agg(
         blocks(is_largest).alias("near"), blocks(~is_largest).alias("far"))
