@@ -152,8 +152,9 @@ class WordVocabulary(Vocabulary):
         return text.replace("\n", " ").split(" ")
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
-        texts = [word.decode() for word in words]
-        return [word.ids for word in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One at a time: a batch starts a thread for each core of the machine, whose
+        # memory every Python worker keeps, and holds all words' encodings at once.
+        return [self.tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens with blanks between them: the file names no decoder."""

@@ -2,6 +2,9 @@
 
 import os
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -108,6 +111,19 @@ def test_ids_equal_the_library(spark, sf_dir, words):
     assert chunk_reuse.encode_shared(docs.limit(0), words).count() == 0
 
 
+def threads_started(content):
+    vocabulary = WordVocabulary(content)
+    before = len(os.listdir("/proc/self/task"))
+    vocabulary.ids([" ".join(f"word{i}" for i in range(5000))])
+    return len(os.listdir("/proc/self/task")) - before
+
+
+def test_encoding_words_starts_no_threads():
+    # In a process of its own, since threads once started stay.
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as process:
+        assert process.submit(threads_started, Path(vocabulary_path("word_bpe_49k.json")).read_bytes()).result() == 0
+
+
 def test_copies_share_chunks_wherever_they_start(spark, sf_dir, words):
     texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").where("n_chars > 8000").limit(2).collect()]
     known, moved = ({key for key, *_ in chunk_reuse.shared_chunks(text)} for text in (texts[0], "More words. " + texts[0]))
