@@ -177,9 +177,11 @@ def test_source_table_layout_is_partitioned_by_day_and_sorted_by_zone(spark, tmp
     lake = Lake(spark, str(tmp_path / "lake"))
     first = sorted(ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"]).collect())
     assert len(first) == n
-    days = sorted(os.path.basename(p) for p in glob.glob(str(tmp_path / "lake" / "yellow_tripdata" / "pickup_date=*")))
+    table = lake.path("yellow_tripdata")
+    assert os.path.dirname(table) == str(tmp_path / "lake" / "yellow_tripdata")
+    days = sorted(os.path.basename(p) for p in glob.glob(os.path.join(table, "pickup_date=*")))
     assert days == ["pickup_date=2023-01-01", "pickup_date=2023-01-02", "pickup_date=2023-01-03"]
-    for f in glob.glob(str(tmp_path / "lake" / "yellow_tripdata" / "pickup_date=*" / "*.parquet")):
+    for f in glob.glob(os.path.join(table, "pickup_date=*", "*.parquet")):
         zones = pq.read_table(f, columns=["PULocationID"]).column(0).to_pylist()
         assert zones == sorted(zones)
     again = ingest(spark, TripInputs(trip_files=(path,)), lake, ["2023-01"])
