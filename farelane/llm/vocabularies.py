@@ -15,6 +15,7 @@ import numpy as np
 import sentencepiece
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from farelane.llm.byte_pairs import WordIds, split_words
 
@@ -76,10 +77,8 @@ class ByteLevelVocabulary(Vocabulary):
     tokens are ordinary text."""
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.content.decode())
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    def model(self) -> Model:
+        return Tokenizer.from_str(self.content.decode()).model
 
     @cached_property
     def pieces(self) -> list[bytes]:
@@ -90,8 +89,11 @@ class ByteLevelVocabulary(Vocabulary):
     split: Callable = staticmethod(split_words)
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return self.restored(words, [word.ids for word in found])
+        # The merges alone, as words are split already.  A batch of the whole tokenizer
+        # starts a thread for each core, whose memory every Python worker keeps.
+        letters = {b: letter for letter, b in byte_letters().items()}
+        found = (self.model.tokenize(word.decode("latin-1").translate(letters)) for word in words)
+        return self.restored(words, [[token.id for token in tokens] for tokens in found])
 
 
 class SentencePieceVocabulary(Vocabulary):

@@ -111,8 +111,8 @@ def test_ids_equal_the_library(spark, sf_dir, words):
     assert chunk_reuse.encode_shared(docs.limit(0), words).count() == 0
 
 
-def threads_started(content):
-    vocabulary = WordVocabulary(content)
+def threads_started(content, kind=WordVocabulary):
+    vocabulary = kind(content)
     before = len(os.listdir("/proc/self/task"))
     vocabulary.ids([" ".join(f"word{i}" for i in range(5000))])
     return len(os.listdir("/proc/self/task")) - before
@@ -124,6 +124,12 @@ def test_encoding_words_starts_no_threads():
         assert process.submit(threads_started, Path(vocabulary_path("word_bpe_49k.json")).read_bytes()).result() == 0
 
 
+def test_encoding_byte_level_words_starts_no_threads():
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as process:
+        content = Path(vocabulary_path("byte_bpe_50k.json")).read_bytes()
+        assert process.submit(threads_started, content, ByteLevelVocabulary).result() == 0
+
+
 def test_copies_share_chunks_wherever_they_start(spark, sf_dir, words):
     texts = [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").where("n_chars > 8000").limit(2).collect()]
     known, moved = ({key for key, *_ in chunk_reuse.shared_chunks(text)} for text in (texts[0], "More words. " + texts[0]))
